@@ -14,13 +14,10 @@ Everything stays in JVM expressions.
 
 from __future__ import annotations
 
-import secrets
 import string
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BLOCK_BYTES = 64
 # The inner and outer pad bytes of RFC 2104, repeated over four bytes.
@@ -99,20 +96,13 @@ def valid_hash_format(stored: Column | str) -> Column:
     return F.coalesce(_col(stored).rlike(r"^sha256\$[^$]+\$[0-9a-f]{64}$"), F.lit(False))
 
 
-@F.pandas_udf(T.StringType())
-def _random_salts(anchor: pd.Series) -> pd.Series:
-    return pd.Series(
-        ["".join(secrets.choice(SALT_ALPHABET) for _ in range(SALT_LENGTH)) for _ in range(len(anchor))]
-    )
-
-
-random_salts = _random_salts.asNondeterministic()
-
-
-def new_salt(anchor: Column | str) -> Column:
-    """A fresh 16-character alphanumeric salt per row from ``secrets``.
+def with_new_salt(df: DataFrame, name: str = "_salt") -> DataFrame:
+    """Add a fresh random 16-character alphanumeric salt column per row.
 
-    Non-deterministic: materialise the result (write or checkpoint) before
-    using it twice, or recomputation gives other salts.
+    Salts are stored next to the hash and need to be distinct, not
+    secret; Spark's ``randstr`` draws them inside the JVM.  The salt gets
+    its own projection so that the hash expression, which reads it three
+    times, sees one value.  Non-deterministic: write or checkpoint the
+    result before using it twice.
     """
-    return random_salts(_col(anchor))
+    return df.withColumn(name, F.randstr(F.lit(SALT_LENGTH)))
