@@ -8,8 +8,12 @@ absent key from a null one.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON kinds as the variant type names report them.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -102,3 +106,45 @@ def array_or_self(value: Column | str) -> Column:
     """Elements of a JSON array, or a one-element array of any other value."""
     v = _col(value)
     return F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))
+
+
+def _first_repeat(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise _RepeatedKey
+    return dict(pairs)
+
+
+class _RepeatedKey(Exception):
+    pass
+
+
+def _reject_constant(_name):
+    raise ValueError("not JSON")
+
+
+@F.pandas_udf(T.BooleanType())
+def _repeats_keys(texts: pd.Series) -> pd.Series:
+    out = []
+    for text in texts:
+        if text is None:
+            out.append(False)
+            continue
+        try:
+            json.loads(text, object_pairs_hook=_first_repeat, parse_constant=_reject_constant)
+            out.append(False)
+        except _RepeatedKey:
+            out.append(True)
+        except (ValueError, RecursionError):
+            out.append(False)
+    return pd.Series(out, dtype="boolean")
+
+
+def repeats_keys(text: Column | str) -> Column:
+    """True when the text is JSON except that some object repeats a key.
+
+    Spark's strict parser rejects such text without saying why, so this
+    Arrow-batched helper re-reads it; apply it only to texts that failed
+    ``strict_json``.
+    """
+    return _repeats_keys(_col(text))
