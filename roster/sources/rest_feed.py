@@ -12,10 +12,10 @@ body, error)`` with the answer text as received; records are decoded
 afterwards in Spark (``records_of``), so large answers are parsed by the
 JVM's JSON reader rather than row by row in Python.
 
-The streaming reader (``rest_feed_daily``) offers one offset per day:
-each micro-batch reads the days after the last loaded one, and the
-streaming checkpoint keeps that position, so a restart neither repeats
-nor skips a day.
+The streaming reader (``rest_feed_daily``) keeps, per feed, the last day
+offered: each micro-batch reads the days after it, and the streaming
+checkpoint keeps that position, so a restart neither repeats nor skips a
+day.
 
 Options: ``feeds`` (comma list) or ``feed``, ``start_date``, ``end_date``
 (ISO dates, inclusive), ``slice_days``, ``mode``, ``retries``,
@@ -50,11 +50,14 @@ DAILY_SCHEMA = "feed string, day date, status int, attempts int, body string, er
 
 
 class Slice(InputPartition):
-    def __init__(self, feed: str, start: dt.date, end: dt.date):
+    def __init__(self, feed: str, start: dt.date, end: dt.date, token: str | None = None):
         super().__init__((feed, start.isoformat(), end.isoformat()))
         self.feed = feed
         self.start = start
         self.end = end
+        # Stream readers are shipped before they log in, so their slices
+        # carry the token; batch readers keep it on the reader.
+        self._token = token
 
 
 def _feeds(options) -> list[str]:
@@ -124,7 +127,8 @@ class FeedDataSource(DataSource):
 
 
 class _DailyStreamReader(DataSourceStreamReader):
-    """Offsets are ``{"day": ISO date}``: the last day already offered."""
+    """Offsets map each feed to the last day already offered (ISO text),
+    so every feed keeps its own position in the streaming checkpoint."""
 
     def __init__(self, options):
         self.options = dict(options)
@@ -135,30 +139,36 @@ class _DailyStreamReader(DataSourceStreamReader):
         self.catchup = options.get("catchup", "true").lower() == "true"
         self.token = None
 
+    def _before_first(self) -> str:
+        return (self.first - dt.timedelta(days=1)).isoformat()
+
     def initialOffset(self):
-        return {"day": (self.first - dt.timedelta(days=1)).isoformat()}
+        return {f: self._before_first() for f in self.feeds}
 
     def latestOffset(self):
-        return {"day": max(self.until, self.first - dt.timedelta(days=1)).isoformat()}
+        last = max(self.until, self.first - dt.timedelta(days=1)).isoformat()
+        return {f: last for f in self.feeds}
 
     def partitions(self, start, end):
-        lo = dt.date.fromisoformat(start["day"]) + dt.timedelta(days=1)
-        hi = dt.date.fromisoformat(end["day"])
-        if hi < lo:
-            return []
-        if not self.catchup:
-            lo = hi
-        if self.token is None:
+        slices = []
+        for f in self.feeds:
+            lo = dt.date.fromisoformat(start.get(f, self._before_first())) + dt.timedelta(days=1)
+            hi = dt.date.fromisoformat(end[f])
+            if hi < lo:
+                continue
+            if not self.catchup:
+                lo = hi
+            slices += [(f, lo + dt.timedelta(days=i)) for i in range((hi - lo).days + 1)]
+        if slices and self.token is None:
             self.token = C.login(
                 self.settings, self.options.get("username", ""), self.options.get("password", "")
             )
-        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-        return [Slice(f, d, d) for d in days for f in self.feeds]
+        return [Slice(f, d, d, self.token) for f, d in slices]
 
     def read(self, partition: Slice):
-        result = C.call_feed(self.settings, self.token, partition.feed, partition.start, partition.end)
+        result = C.call_feed(self.settings, partition._token, partition.feed, partition.start, partition.end)
         if not result.ok:
-            # The batch fails and is re-planned from the same offsets on restart.
+            # The batch fails and is planned again from the same offsets on restart.
             raise C.FeedLoadError(
                 f"feed {partition.feed} day {partition.start} failed after {result.attempts} attempts: {result.error}"
             )
