@@ -34,22 +34,18 @@ def _col(c: Column | str) -> Column:
 
 
 def _padded_key(key_bytes: Column, word: int) -> Column:
-    """The block-sized key XOR-ed with a repeated pad word, as BINARY."""
+    """The block-sized key XOR-ed with a repeated pad word, as BINARY.
+
+    The key's hex text is cut into 8-digit words once; the lambda only
+    reads its own word, so nothing outside it is re-evaluated per word.
+    """
     short_key = F.when(
         F.octet_length(key_bytes) > BLOCK_BYTES, F.unhex(F.sha2(key_bytes, 256))
     ).otherwise(key_bytes)
     key_hex = F.rpad(F.hex(short_key), BLOCK_BYTES * 2, "0")
     words = F.transform(
-        F.sequence(F.lit(0), F.lit(BLOCK_BYTES // 4 - 1)),
-        lambda i: F.lpad(
-            F.hex(
-                F.conv(F.substring(key_hex, i * 8 + 1, 8), 16, 10)
-                .cast("bigint")
-                .bitwiseXOR(F.lit(word))
-            ),
-            8,
-            "0",
-        ),
+        F.regexp_extract_all(key_hex, F.lit("([0-9A-F]{8})"), 1),
+        lambda w: F.lpad(F.hex(F.conv(w, 16, 10).cast("bigint").bitwiseXOR(F.lit(word))), 8, "0"),
     )
     return F.unhex(F.array_join(words, ""))
 

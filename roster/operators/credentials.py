@@ -59,7 +59,12 @@ def verify_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     reach_hash = (
         F.col("valid") & F.col("has_email") & F.col("acct_id").isNotNull() & F.col("password").isNotNull()
     )
-    ok = F.when(reach_hash, P.password_matches(F.col("stored"), F.col("password"))).otherwise(F.lit(False))
+    # The hash gets its own projection: status, message and user_id all
+    # read it, and a shared column keeps it from being computed three times.
+    df = df.withColumn(
+        "_ok", F.when(reach_hash, P.password_matches(F.col("stored"), F.col("password"))).otherwise(F.lit(False))
+    )
+    ok = F.col("_ok")
     status = (
         F.when(~F.col("valid"), F.lit(400))
         .when(~F.col("has_email"), F.lit(500))
