@@ -139,3 +139,17 @@ def test_week_start_is_monday(spark):
     df = spark.createDataFrame([(D(2024, 12, 29),), (D(2024, 12, 30),), (D(2025, 1, 5),)], "d date")
     got = [r.w for r in df.select(FA.week_start(df.d).alias("w")).collect()]
     assert got == [D(2024, 12, 23), D(2024, 12, 30), D(2024, 12, 30)]
+
+
+FOLDER_JOBS = [
+    ("land_feed", FA.land_feed_job, ()),
+    ("parse_feed_payloads", FA.parse_feed_payloads_job, ("record",)),
+    ("removal_history_upsert", FA.removal_history_upsert_job, ("record",)),
+    ("feed_field_profile", FA.feed_field_profile_job, ()),
+    ("feed_reconciliation", FA.feed_reconciliation_job, ()),
+]
+
+
+@pytest.mark.parametrize("name,job,json_columns", FOLDER_JOBS)
+def test_folder_jobs_match_sql(spark, tables, name, job, json_columns):
+    assert_same(job(spark, tables), tables, sql.load(name), json_columns=json_columns)
