@@ -44,6 +44,8 @@ RETRY_SECONDS = 60
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
+# Time buckets in which request chains are first cut, per key.
+CHAIN_BUCKET_SECONDS = 3600
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
@@ -134,20 +136,60 @@ def late_request_report(log: DataFrame) -> DataFrame:
     return df.withColumn("kind", kind).filter(F.col("kind").isNotNull())
 
 
-def request_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def gap_chains(
+    df: DataFrame, keys: list[str], gap_seconds: int, bucket_seconds: int = CHAIN_BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``chain_first_seq``: rows of one key, in seq order, form a chain
+    while each arrives at most ``gap_seconds`` after the previous one.
+
+    Keys compare null-safely.  A key can hold a large share of all rows
+    (a monitoring account), so chains are first cut within time buckets of
+    ``bucket_seconds`` per key, in parallel, and only the bucket-level
+    pieces (a few per key and bucket) are then joined up per key.  Rows
+    are assumed to arrive in seq order, so seq order is time order.
+    """
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    t = F.unix_micros("received_at")
+    rows = df.withColumn("_b", F.floor(t / F.lit(bucket_seconds * 1_000_000)))
+    w1 = Window.partitionBy(*keys, "_b").orderBy("seq")
+    rows = rows.withColumn("_new", F.coalesce(t - F.lag(t).over(w1) > gap_us, F.lit(True)))
+    rows = rows.withColumn(
+        "_piece", F.sum(F.col("_new").cast("int")).over(w1.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    pieces = rows.groupBy(*keys, "_b", "_piece").agg(
+        F.min("seq").alias("_p_seq"),
+        F.min(t).alias("_p_start"),
+        F.max(t).alias("_p_end"),
+    )
+    w2 = Window.partitionBy(*keys).orderBy("_p_start", "_p_seq")
+    joined = F.coalesce(F.col("_p_start") - F.lag("_p_end").over(w2) <= gap_us, F.lit(False))
+    pieces = pieces.withColumn(
+        "chain_first_seq",
+        F.last(F.when(~joined, F.col("_p_seq")), ignorenulls=True).over(
+            w2.rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    ).select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_k_b"), F.col("_piece").alias("_k_piece"), "chain_first_seq")
+    cond = [rows[k].eqNullSafe(pieces[f"_k_{k}"]) for k in keys] + [
+        rows["_b"] == pieces["_k_b"],
+        rows["_piece"] == pieces["_k_piece"],
+    ]
+    out = rows.join(pieces, cond)
+    return out.drop("_b", "_new", "_piece", "_k_b", "_k_piece", *[f"_k_{k}" for k in keys])
+
+
+def request_sessions(
+    log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = CHAIN_BUCKET_SECONDS
+) -> DataFrame:
     """Sessions of each account's requests, split where more than
     ``gap_seconds`` pass between consecutive requests (by seq)."""
     df = dedupe(log.filter(F.col("user_id").isNotNull())).select("seq", "user_id", "received_at", "op")
-    w = Window.partitionBy("user_id").orderBy("seq")
-    gap = F.unix_micros("received_at") - F.lag(F.unix_micros("received_at")).over(w)
-    df = df.withColumn("_new", F.coalesce(gap > F.lit(gap_seconds * 1_000_000), F.lit(True)))
-    df = df.withColumn("_session", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return df.groupBy("user_id", "_session").agg(
+    chained = gap_chains(df, ["user_id"], gap_seconds, bucket_seconds)
+    return chained.groupBy("user_id", "chain_first_seq").agg(
         F.min_by("received_at", "seq").alias("session_start"),
         F.max_by("received_at", "seq").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.array_sort(F.collect_set("op")).alias("ops"),
-    ).drop("_session")
+    ).drop("chain_first_seq")
 
 
 def search_term_top(log: DataFrame, k: int = 20) -> DataFrame:
@@ -176,24 +218,16 @@ def top_requested_accounts(log: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "requests")
 
 
-def client_retry_requests(log: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:
+def client_retry_requests(
+    log: DataFrame, within_seconds: int = RETRY_SECONDS, bucket_seconds: int = CHAIN_BUCKET_SECONDS
+) -> DataFrame:
     """Requests repeating an earlier one's op, user_id, query and body (nulls
     equal) within ``within_seconds``; ``first_seq`` starts their chain."""
-    df = dedupe(log).select(
-        "seq",
-        "op",
-        "received_at",
-        F.xxhash64("op", "user_id", "query", "body").alias("_h"),
-        "user_id",
-        "query",
-        "body",
+    df = dedupe(log).select("seq", "op", "received_at", "user_id", "query", "body")
+    chained = gap_chains(df, ["op", "user_id", "query", "body"], within_seconds, bucket_seconds)
+    return chained.filter(F.col("seq") != F.col("chain_first_seq")).select(
+        "seq", "op", F.col("chain_first_seq").alias("first_seq")
     )
-    w = Window.partitionBy("_h", "op", "user_id", "query", "body").orderBy("seq")
-    gap = F.unix_micros("received_at") - F.lag(F.unix_micros("received_at")).over(w)
-    df = df.withColumn("_retry", F.coalesce(gap <= F.lit(within_seconds * 1_000_000), F.lit(False)))
-    start = F.when(~F.col("_retry"), F.col("seq"))
-    df = df.withColumn("first_seq", F.last(start, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return df.filter("_retry").select("seq", "op", "first_seq")
 
 
 def distinct_active_accounts_daily_approx(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -28,3 +28,9 @@ JOBS = [
 def test_request_jobs_match_sql(spark, tables, name):
     job = getattr(R, f"{name}_job")
     assert_same(job(spark, tables), tables, sql.load(name))
+
+
+@pytest.mark.parametrize("name,job", [("request_sessions", R.request_sessions), ("client_retry_requests", R.client_retry_requests)])
+def test_chains_do_not_depend_on_bucket_size(spark, tables, name, job):
+    # Tiny buckets cut most chains into pieces that must be joined up again.
+    assert_same(job(R.log_table(spark, tables), bucket_seconds=7), tables, sql.load(name))
