@@ -6,9 +6,10 @@ the batch change jobs: registrations, then updates, then password
 changes, then deletions, each in ``seq`` order.  Requests of other
 operations do not change the table and are left to the report jobs.
 
-Micro-batch ``n`` reads snapshot ``n`` (the starting table for ``n = 0``)
-and writes snapshot ``n + 1`` plus its outcomes in partition
-``batch_id=n``.  A replayed batch reads the same immutable input and
+Micro-batch ``n`` reads the newest snapshot numbered ``n`` or less (the
+starting table before any) and writes snapshot ``n + 1`` plus its
+outcomes in partition ``batch_id=n``; a batch left with no change
+requests after de-duplication writes nothing.  A replayed batch reads the same immutable input and
 overwrites only what it wrote before, so a restart neither loses nor
 applies a request twice.  Each step is checkpointed, so the random salts
 of new hashes are drawn once.
@@ -29,7 +30,7 @@ from roster.operators import changes as C
 from roster.session import checkpoint
 from roster.sources.accounts import scan_users
 from roster.sources.request_log import decode_bodies
-from roster.sources.storage import latest_snapshot, snapshot_path
+from roster.sources.storage import latest_snapshot, list_snapshots, snapshot_path
 from roster.streaming.request_streams import drop_repeats, run_to_end
 
 CHANGE_OPS = ("register", "update", "change_password", "delete")
@@ -67,7 +68,12 @@ def apply_request_stream(stream: DataFrame, start_path: str, root: str, checkpoi
         spark = batch.sparkSession
         # Materialised once: the four operations each read the batch.
         batch = checkpoint(batch)
-        source = start_path if batch_id == 0 else snapshot_path(root, batch_id)
+        if batch.isEmpty():
+            return
+        # The newest snapshot an earlier batch wrote; a replay of this
+        # batch finds the same one, since it writes only batch_id + 1.
+        earlier = [n for n in list_snapshots(spark, root) if n <= batch_id]
+        source = snapshot_path(root, earlier[-1]) if earlier else start_path
         result = apply_changes(scan_users(spark, source), batch)
         (
             result.users.select(*[f.name for f in schemas.ACCOUNTS.fields])
