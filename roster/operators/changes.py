@@ -68,7 +68,7 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
     when none clashes with the table: a request is accepted unless an
     earlier accepted one has its username or its email."""
     remaining = checkpoint(pool.select("seq", "username", "email"))
-    accepted = None
+    rounds = []
     for _ in range(MAX_ROUNDS):
         if remaining.isEmpty():
             break
@@ -80,8 +80,10 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
             .filter((F.col("seq") == F.col("_first_name")) & (F.col("seq") == F.col("_first_email")))
             .select("seq", "username", "email")
         )
+        # Each round's winners are materialised once; their union at the end
+        # reads the stored rounds, so its lineage stays short.
         won = checkpoint(won)
-        accepted = won if accepted is None else checkpoint(accepted.unionByName(won))
+        rounds.append(won)
         remaining = checkpoint(
             remaining.join(won.select("username"), "username", "left_anti").join(
                 won.select("email"), "email", "left_anti"
@@ -89,8 +91,11 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
         )
     else:
         raise RuntimeError("registration rounds did not finish")
-    if accepted is None:
+    if not rounds:
         return pool.select("seq", "username", "email").limit(0)
+    accepted = rounds[0]
+    for won in rounds[1:]:
+        accepted = accepted.unionByName(won)
     return accepted
 
 
