@@ -118,9 +118,9 @@ def identity_clusters(users: DataFrame) -> DataFrame:
 
     Label propagation over the bipartite graph of accounts and keys: each
     key takes the smallest label of its accounts, each account the
-    smallest label of its keys, until no label changes.  Both steps are
-    grouped minimums, so a key shared by very many accounts is combined
-    map-side.
+    smallest label of its keys and then the label of that label's account,
+    until no label changes.  The steps are grouped minimums and equi-joins,
+    so a key shared by very many accounts is combined map-side.
     """
     links = (
         users.select("id", F.concat(F.lit("e:"), folded_email()).alias("key"))
@@ -137,8 +137,14 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     labels = checkpoint(links.groupBy("id").agg(F.min("id").alias("label")))
     for _ in range(MAX_CLUSTER_ROUNDS):
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
+        spread = links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
+        # Shortcut: an account also takes the label of its label's account,
+        # which shortens long chains geometrically instead of one hop a round.
+        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
         new_labels = checkpoint(
-            links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
+            spread.join(hop, "label", "left").select(
+                "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+            )
         )
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "id").filter(
             F.col("label") != F.col("old")

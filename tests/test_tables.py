@@ -72,3 +72,16 @@ def test_hashes_recompute_from_their_salt(spark, tables):
         method, salt, digest = r["password_hash"].split("$", 2)
         assert method == "sha256" and re.fullmatch(r"[A-Za-z0-9]{16}", salt)
         assert digest == hmac.new(salt.encode(), reqs[r["seq"]].encode(), hashlib.sha256).hexdigest()
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    # Made-up accounts forming one path: neighbours share alternately a
+    # username and an email (differing only in case and spaces); a second
+    # pair stands alone and one account links to nobody.
+    rows = [(i, f"user{i // 2}", f" Mail{(i + 1) // 2}@X.test ", "h") for i in range(1, 41)]
+    rows += [(101, "solo", "a@b", "h"), (102, "solo", "c@d", "h"), (103, "", "e@f", "h"), (104, "", "g@h", "h")]
+    users = spark.createDataFrame(rows, schemas.ACCOUNTS)
+    got = {r["id"]: (r["cluster_id"], r["size"]) for r in Q.identity_clusters(users).collect()}
+    expected = {i: (1, 40) for i in range(1, 41)}
+    expected.update({101: (101, 2), 102: (101, 2)})
+    assert got == expected
