@@ -144,37 +144,54 @@ def gap_chains(
 
     Keys compare null-safely.  A key can hold a large share of all rows
     (a monitoring account), so chains are first cut within time buckets of
-    ``bucket_seconds`` per key, in parallel, and only the bucket-level
-    pieces (a few per key and bucket) are then joined up per key.  Rows
-    are assumed to arrive in seq order, so seq order is time order.
+    ``bucket_seconds`` per key, in parallel.  Each bucket is then summed up
+    in one row (its first and last time, its first seq and the seq starting
+    its last piece), and only these rows are ordered per key to carry a
+    chain from one bucket into the next.  The per-key step thus grows with
+    the time span a key covers, never with its number of rows or pieces.
+    Rows are assumed to arrive in seq order, so seq order is time order.
     """
     gap_us = F.lit(gap_seconds * 1_000_000)
     t = F.unix_micros("received_at")
-    rows = df.withColumn("_b", F.floor(t / F.lit(bucket_seconds * 1_000_000)))
+    rows = df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
     w1 = Window.partitionBy(*keys, "_b").orderBy("seq")
-    rows = rows.withColumn("_new", F.coalesce(t - F.lag(t).over(w1) > gap_us, F.lit(True)))
-    rows = rows.withColumn(
-        "_piece", F.sum(F.col("_new").cast("int")).over(w1.rowsBetween(Window.unboundedPreceding, 0))
+    upto = w1.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_new", F.coalesce(F.col("_t") - F.lag("_t").over(w1) > gap_us, F.lit(True)))
+    rows = rows.withColumn("_piece", F.sum(F.col("_new").cast("int")).over(upto)).withColumn(
+        "_piece_seq", F.last(F.when(F.col("_new"), F.col("seq")), ignorenulls=True).over(upto)
     )
-    pieces = rows.groupBy(*keys, "_b", "_piece").agg(
-        F.min("seq").alias("_p_seq"),
-        F.min(t).alias("_p_start"),
-        F.max(t).alias("_p_end"),
+    buckets = rows.groupBy(*keys, "_b").agg(
+        F.min("seq").alias("_first_seq"),
+        F.min_by("_t", "seq").alias("_first_t"),
+        F.max_by("_t", "seq").alias("_last_t"),
+        F.max("_piece").alias("_pieces"),
+        F.max(F.when(F.col("_new"), F.col("seq"))).alias("_last_piece_seq"),
     )
-    w2 = Window.partitionBy(*keys).orderBy("_p_start", "_p_seq")
-    joined = F.coalesce(F.col("_p_start") - F.lag("_p_end").over(w2) <= gap_us, F.lit(False))
-    pieces = pieces.withColumn(
-        "chain_first_seq",
-        F.last(F.when(~joined, F.col("_p_seq")), ignorenulls=True).over(
-            w2.rowsBetween(Window.unboundedPreceding, 0)
+    w2 = Window.partitionBy(*keys).orderBy("_b")
+    joined = F.coalesce(F.col("_first_t") - F.lag("_last_t").over(w2) <= gap_us, F.lit(False))
+    # The chain a bucket hands on: its last piece's own start when it has
+    # several pieces, else its first piece's start unless that piece
+    # continues the previous bucket's chain.
+    buckets = buckets.withColumn("_joined", joined).withColumn(
+        "_hands_on",
+        F.coalesce(
+            F.when(F.col("_pieces") > 1, F.col("_last_piece_seq")),
+            F.when(~F.col("_joined"), F.col("_first_seq")),
         ),
-    ).select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_k_b"), F.col("_piece").alias("_k_piece"), "chain_first_seq")
-    cond = [rows[k].eqNullSafe(pieces[f"_k_{k}"]) for k in keys] + [
-        rows["_b"] == pieces["_k_b"],
-        rows["_piece"] == pieces["_k_piece"],
-    ]
-    out = rows.join(pieces, cond)
-    return out.drop("_b", "_new", "_piece", "_k_b", "_k_piece", *[f"_k_{k}" for k in keys])
+    )
+    carried = F.last("_hands_on", ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_b").alias("_k_b"),
+        F.when(F.col("_joined"), carried).otherwise(F.col("_first_seq")).alias("_head_seq"),
+    )
+    cond = [rows[k].eqNullSafe(buckets[f"_k_{k}"]) for k in keys] + [rows["_b"].eqNullSafe(buckets["_k_b"])]
+    out = rows.join(buckets, cond).withColumn(
+        "chain_first_seq", F.when(F.col("_piece") == 1, F.col("_head_seq")).otherwise(F.col("_piece_seq"))
+    )
+    return out.drop(
+        "_t", "_b", "_new", "_piece", "_piece_seq", "_head_seq", "_k_b", *[f"_k_{k}" for k in keys]
+    )
 
 
 def request_sessions(
