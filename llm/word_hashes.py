@@ -80,10 +80,15 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(values * powers[place], firsts) + lengths.astype(np.uint64))
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z folded to a-z."""
+    return _LOWER[data]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word (A-Z folded to a-z), and the number of words before each text."""
     starts, ends, before = word_bounds(data, offsets)
-    return hash_spans(_LOWER[data] if lower else data, starts, ends), before
+    return hash_spans(fold_case(data) if lower else data, starts, ends), before
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -104,9 +109,9 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             if last - first >= size:
                 yield np.unique(rolled[first : last - size + 1])
             elif last > first:
-                short = np.uint64(last - first)
-                for h in hashes[first:last]:
-                    short = short * _BASE + h
-                yield mix(np.array([short]))
+                short = np.array([last - first], dtype=np.uint64)
+                for k in range(first, last):
+                    short = short * _BASE + hashes[k : k + 1]
+                yield mix(short)
             else:
                 yield np.empty(0, dtype=np.uint64)
