@@ -62,53 +62,36 @@ def _flat(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint32)
 
 
-class Encoder:
-    """Encodes Arrow string arrays; keeps the ids of pieces seen before."""
+class PieceMemory:
+    """Encodes Arrow string arrays piece by piece; keeps the ids of pieces seen before.
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+    Subclasses say where texts are cut and how new pieces are encoded.
+    """
+
+    def __init__(self):
         self._forget()
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First bytes of the pieces that texts are cut into."""
+        raise NotImplementedError
+
+    def _encode_pieces(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Parts of ``pieces`` in any order, with their ids end to end and the number of ids of each."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
         self._ids = np.empty(0, dtype=np.uint32)
         self._lengths = np.empty(0, dtype=np.int64)
 
-    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of pieces that each begin with a space, read as one running text."""
-        data, offsets = text_bytes(pieces)
-        ends = np.cumsum(pc.utf8_length(pieces).to_numpy())
-        ids, owners = [], []
-        for a in range(0, len(pieces), JOINED):
-            b = min(a + JOINED, len(pieces))
-            code = self._tokenizer.encode(data[offsets[a] : offsets[b]].tobytes().decode(), add_special_tokens=False)
-            first = ends[a - 1] if a else 0
-            begins = np.array([start for start, _ in code.offsets], dtype=np.int64) + first
-            ids.append(np.array(code.ids, dtype=np.uint32))
-            owners.append(np.searchsorted(ends, begins, side="right"))
-        return _flat(ids), np.bincount(_flat(owners).astype(np.int64), minlength=len(pieces))
-
-    def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(c.ids, dtype=np.uint32) for c in self._tokenizer.encode_batch(pieces.to_pylist(), add_special_tokens=False)]
-        return _flat(ids), np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-
     def _learn(self, pieces: pa.Array) -> None:
-        """Encode pieces not seen before and remember their ids."""
-        data, offsets = text_bytes(pieces)
-        joined = np.diff(offsets) > 1
-        at = offsets[:-1][joined]
-        joined[joined] = (data[at] == 0x20) & _VISIBLE[data[at + 1]]
-        for part, encode in ((joined, self._encode_joined), (~joined, self._encode_apart)):
-            if part.any():
-                own = pieces.filter(pa.array(part))
-                ids, lengths = encode(own)
-                self._pieces = pa.concat_arrays([self._pieces, own])
-                self._ids = np.concatenate([self._ids, ids])
-                self._lengths = np.concatenate([self._lengths, lengths])
+        for own, ids, lengths in self._encode_pieces(pieces):
+            self._pieces = pa.concat_arrays([self._pieces, own])
+            self._ids = np.concatenate([self._ids, ids])
+            self._lengths = np.concatenate([self._lengths, lengths])
 
     def _encode_group(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = _piece_starts(data, offsets)
+        starts = self._starts(data, offsets)
         if not len(starts):
             return np.empty(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         bounds = np.append(starts, len(data)).astype(np.int64)
@@ -127,16 +110,56 @@ class Encoder:
         at = np.arange(before[-1]) + np.repeat(firsts[codes] - before[:-1], counts)
         return self._ids[at], before[np.searchsorted(starts, offsets)]
 
-    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
-        """The ids of each text (null: empty), with the end id, as unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Iterator[np.ndarray]:
+        """The ids of each text (null: empty), with the end id if given, as unsigned 32-bit integers."""
         data, offsets = text_bytes(texts)
-        end = np.array([end_id], dtype=np.uint32)
+        end = np.array([] if end_id is None else [end_id], dtype=np.uint32)
         for a, b in groups(offsets, GROUP_BYTES):
             ids, before = self._encode_group(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             for first, last in zip(before[:-1], before[1:]):
                 yield np.concatenate([ids[first:last], end])
 
 
+class Encoder(PieceMemory):
+    """Encodes with a tokenizer of the tokenizers library."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _piece_starts(data, offsets)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that each begin with a space, read as one running text."""
+        data, offsets = text_bytes(pieces)
+        ends = np.cumsum(pc.utf8_length(pieces).to_numpy())
+        ids, owners = [], []
+        for a in range(0, len(pieces), JOINED):
+            b = min(a + JOINED, len(pieces))
+            code = self._tokenizer.encode(data[offsets[a] : offsets[b]].tobytes().decode(), add_special_tokens=False)
+            first = ends[a - 1] if a else 0
+            begins = np.array([start for start, _ in code.offsets], dtype=np.int64) + first
+            ids.append(np.array(code.ids, dtype=np.uint32))
+            owners.append(np.searchsorted(ends, begins, side="right"))
+        return _flat(ids), np.bincount(_flat(owners).astype(np.int64), minlength=len(pieces))
+
+    def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(c.ids, dtype=np.uint32) for c in self._tokenizer.encode_batch(pieces.to_pylist(), add_special_tokens=False)]
+        return _flat(ids), np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+
+    def _encode_pieces(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        data, offsets = text_bytes(pieces)
+        joined = np.diff(offsets) > 1
+        at = offsets[:-1][joined]
+        joined[joined] = (data[at] == 0x20) & _VISIBLE[data[at + 1]]
+        for part, encode in ((joined, self._encode_joined), (~joined, self._encode_apart)):
+            if part.any():
+                own = pieces.filter(pa.array(part))
+                yield own, *encode(own)
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:
     """The worker's encoder of a tokenizer, kept between tasks."""

@@ -80,6 +80,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(values * powers[place], firsts) + lengths.astype(np.uint64))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; by sorting, which is faster here than numpy's hash table."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Bytes with A-Z folded to a-z."""
     return _LOWER[data]
@@ -107,7 +113,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         rolled = mix(rolled)
         for first, last in zip(before[:-1], before[1:]):
             if last - first >= size:
-                yield np.unique(rolled[first : last - size + 1])
+                yield distinct(rolled[first : last - size + 1])
             elif last > first:
                 short = np.array([last - first], dtype=np.uint64)
                 for k in range(first, last):
