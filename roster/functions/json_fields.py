@@ -9,6 +9,7 @@ absent key from a null one.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,14 +19,42 @@ from pyspark.sql import types as T
 # JSON kinds as the variant type names report them.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Spark's JSON parser stops after the first complete value and ignores what
+# follows.  So a text is parsed with this value appended in an array, and
+# counts only when the value comes out right after it.  It is new in every
+# process, and no text can hold it.
+_END = uuid.uuid4().hex
+_JSON_SPACE = " \t\r\n"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strict_json(text: Column | str) -> Column:
-    """The text as a VARIANT, or null when it is not strict JSON."""
-    return F.try_parse_json(_col(text))
+    """The text as a VARIANT, or null when it is not one strict JSON value."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def json_elements(text: Column | str) -> Column:
+    """The elements of a JSON array as ARRAY<VARIANT>, or any other strict
+    JSON value as the only element; null when the text is not strict JSON.
+
+    Elements are decoded one by one, so only an element, not the text, has
+    to fit the size limit of a VARIANT.
+    """
+    body = F.trim(_col(text), F.lit(_JSON_SPACE))
+    opened = F.concat(F.left(body, F.length(body) - 1), F.lit(f',"{_END}"]'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(opened, "array<variant>", options)
+    last = F.try_variant_get(F.try_element_at(parsed, F.lit(-1)), "$", "string")
+    single = strict_json(body)
+    return (
+        F.when(body.rlike(r"\A\[[ \t\r\n]*\]\z"), F.array().cast("array<variant>"))
+        .when(body.startswith("["), F.when(last == _END, F.slice(parsed, 1, F.size(parsed) - 1)))
+        .when(single.isNotNull(), F.array(single))
+    )
 
 
 def json_kind(value: Column | str) -> Column:
@@ -82,7 +111,7 @@ def json_integer(value: Column | str) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return (
         F.when(sch.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-        .when((sch == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+        .when((sch == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
     )
 
 
@@ -102,23 +131,6 @@ def json_text(value: Column | str) -> Column:
     return F.to_json(_col(value))
 
 
-def array_or_self(value: Column | str) -> Column:
-    """Elements of a JSON array, or a one-element array of any other value."""
-    v = _col(value)
-    return F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))
-
-
-def _first_repeat(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _RepeatedKey
-    return dict(pairs)
-
-
-class _RepeatedKey(Exception):
-    pass
-
-
 def _reject_constant(_name):
     raise ValueError("not JSON")
 
@@ -130,11 +142,17 @@ def _repeats_keys(texts: pd.Series) -> pd.Series:
         if text is None:
             out.append(False)
             continue
+        repeats = []
+
+        def note_repeat(pairs):
+            keys = dict(pairs)
+            if len(keys) != len(pairs):
+                repeats.append(True)
+            return keys
+
         try:
-            json.loads(text, object_pairs_hook=_first_repeat, parse_constant=_reject_constant)
-            out.append(False)
-        except _RepeatedKey:
-            out.append(True)
+            json.loads(text, object_pairs_hook=note_repeat, parse_constant=_reject_constant)
+            out.append(bool(repeats))
         except (ValueError, RecursionError):
             out.append(False)
     return pd.Series(out, dtype="boolean")

@@ -89,7 +89,7 @@ def password_matches(stored: Column | str, candidate: Column | str) -> Column:
 def valid_hash_format(stored: Column | str) -> Column:
     """True when a stored value can ever verify: ``sha256$`` + non-empty salt
     without ``$`` + ``$`` + 64 lower-case hex characters."""
-    return F.coalesce(_col(stored).rlike(r"^sha256\$[^$]+\$[0-9a-f]{64}$"), F.lit(False))
+    return F.coalesce(_col(stored).rlike(r"\Asha256\$[^$]+\$[0-9a-f]{64}\z"), F.lit(False))
 
 
 def with_new_salt(df: DataFrame, name: str = "_salt") -> DataFrame:

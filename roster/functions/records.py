@@ -24,6 +24,9 @@ from roster.functions.json_fields import (
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
 PLAIN_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+# Epoch milliseconds further off than this don't fit a TIMESTAMP.
+MAX_MILLIS = (2**63 - 1) // 1000
+
 # Feed names the service serves, and what each removes products for.
 FEEDS = ("removed_products", "removed_small_image")
 
@@ -51,7 +54,7 @@ def removed_at(record: Column) -> Column:
             (kind == "string") & text.rlike(PLAIN_PATTERN),
             F.try_to_timestamp(F.concat(F.replace(text, F.lit(" "), F.lit("T")), F.lit("Z"))),
         )
-        .when(kind == "number", F.timestamp_millis(millis))
+        .when((kind == "number") & millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
     )
 
 

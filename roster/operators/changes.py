@@ -33,8 +33,6 @@ from roster.sources.accounts import accounts_table, scan_users, write_users
 from roster.sources.request_log import decode_bodies, log_table, requests_of
 from roster.sources.storage import scratch_path
 
-# Iterations before a change job gives up instead of returning a partial answer.
-MAX_ROUNDS = 10_000
 _LOW = -(2**63)
 _HIGH = 2**63 - 1
 
@@ -69,9 +67,7 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
     earlier accepted one has its username or its email."""
     remaining = checkpoint(pool.select("seq", "username", "email"))
     rounds = []
-    for _ in range(MAX_ROUNDS):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():  # each round settles at least the lowest seq
         by_name = remaining.groupBy("username").agg(F.min("seq").alias("_first_name"))
         by_email = remaining.groupBy("email").agg(F.min("seq").alias("_first_email"))
         won = (
@@ -89,8 +85,6 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
                 won.select("email"), "email", "left_anti"
             )
         )
-    else:
-        raise RuntimeError("registration rounds did not finish")
     if not rounds:
         return pool.select("seq", "username", "email").limit(0)
     accepted = rounds[0]
@@ -225,7 +219,7 @@ def update_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     )
 
     accepted = candidates.limit(0)
-    for _ in range(MAX_ROUNDS):
+    while True:
         rejected = _email_rejections(candidates, users, accepted)
         new_accepted = checkpoint(candidates.join(rejected, "seq", "left_anti"))
         same = new_accepted.count() == accepted.count() and new_accepted.join(
@@ -234,8 +228,6 @@ def update_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
         accepted = new_accepted
         if same:
             break
-    else:
-        raise RuntimeError("update rounds did not reach a fixed point")
 
     rejected_seq = candidates.join(accepted, "seq", "left_anti").select("seq").withColumn("_in_use", F.lit(True))
     judged = req.join(rejected_seq, "seq", "left")

@@ -55,8 +55,8 @@ def payload_records(responses: DataFrame) -> DataFrame:
     """
     ok = usable_responses(responses)
     return ok.select(
-        "*", F.posexplode(J.array_or_self("payload")).alias("ordinal", "value")
-    ).drop("payload", "ok")
+        "*", F.posexplode("elements").alias("ordinal", "value")
+    ).drop("elements", "ok")
 
 
 def undecodable_payloads(responses: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def undecodable_payloads(responses: DataFrame) -> DataFrame:
     checked = with_usable(responses.filter(F.col("status") == 200)).filter(~F.col("ok"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("empty body"))
-        .when(F.trim(F.col("body")) == "", F.lit("empty body"))
+        .when(F.col("body").rlike(r"\A\s*\z"), F.lit("empty body"))
         .when(J.repeats_keys("body"), F.lit("repeated key"))
         .otherwise(F.lit("not JSON"))
     )
@@ -112,8 +112,9 @@ def feed_slice_health(responses: DataFrame) -> DataFrame:
 
 def covered_days(responses: DataFrame) -> DataFrame:
     """``(feed, day, response_id, fetched_at)`` for every day each
-    successful answer covers (start_date to end_date inclusive)."""
-    ok = usable_responses(responses).select("feed", "start_date", "end_date", "response_id", "fetched_at")
+    successful answer covers (start_date to end_date inclusive); a range
+    that ends before it starts covers none."""
+    ok = usable_responses(responses).filter("start_date <= end_date").select("feed", "start_date", "end_date", "response_id", "fetched_at")
     return ok.select(
         "feed",
         F.explode(F.sequence("start_date", "end_date")).alias("day"),

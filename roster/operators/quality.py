@@ -17,8 +17,6 @@ from roster.functions import patterns
 from roster.session import checkpoint
 from roster.sources.accounts import accounts_table
 
-# Rounds of label propagation before identity clustering gives up.
-MAX_CLUSTER_ROUNDS = 1_000
 
 
 def _repeated_rows(users: DataFrame, column: str) -> F.Column:
@@ -135,7 +133,7 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
     links = checkpoint(links.join(shared, "key", "left_semi").distinct())
     labels = checkpoint(links.groupBy("id").agg(F.min("id").alias("label")))
-    for _ in range(MAX_CLUSTER_ROUNDS):
+    while True:
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         spread = links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
         # Shortcut: an account also takes the label of its label's account,
@@ -152,8 +150,6 @@ def identity_clusters(users: DataFrame) -> DataFrame:
         labels = new_labels
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("identity clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes, "label")

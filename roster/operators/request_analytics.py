@@ -77,7 +77,7 @@ def body_problem(body: F.Column, parsed: F.Column) -> F.Column:
     """Why a body that is not a strict JSON object cannot be decoded."""
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(F.trim(body) == "", F.lit("empty_body"))
+        .when(body.rlike(r"\A\s*\z"), F.lit("empty_body"))
         .when(parsed.isNull() & J.repeats_keys(body), F.lit("duplicate_key"))
         .when(parsed.isNull(), F.lit("not_json"))
         .otherwise(F.lit("not_object"))

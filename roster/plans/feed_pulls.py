@@ -14,7 +14,7 @@ counted or written, so a second action never calls the service again.
 
 Run daily at 07:00 without catch-up, e.g. from cron::
 
-    0 7 * * *  spark-submit -m roster.plans.feed_pulls --land s3://bucket/removed
+    0 7 * * *  python -m roster.plans.feed_pulls --land s3://bucket/removed
 
 with the service settings in ``ROSTER_FEED_*`` environment variables
 (see ``options_from_env``).
@@ -124,6 +124,10 @@ ENV_OPTIONS = {
     "ROSTER_FEED_USERNAME": "username",
     "ROSTER_FEED_PASSWORD": "password",
     "ROSTER_FEED_METHOD": "method",
+    "ROSTER_FEED_LOGIN_PATH": "login_path",
+    "ROSTER_FEED_PATH_REMOVED_PRODUCTS": "path.removed_products",
+    "ROSTER_FEED_PATH_REMOVED_SMALL_IMAGE": "path.removed_small_image",
+    "ROSTER_FEED_AUTH_PREFIX": "auth_prefix",
     "ROSTER_FEED_TRANSPORT": "transport",
 }
 

@@ -31,11 +31,10 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_usable(responses: DataFrame) -> DataFrame:
-    """Add ``payload`` (the body as a VARIANT, null when not strict JSON)
-    and ``ok`` (status 200 with a strict JSON body)."""
-    payload = J.strict_json("body")
-    return responses.withColumn("payload", payload).withColumn(
-        "ok", F.coalesce((F.col("status") == 200) & F.col("payload").isNotNull(), F.lit(False))
+    """Add ``elements`` (the body's records as VARIANTs, null when it is not
+    strict JSON) and ``ok`` (status 200 with a strict JSON body)."""
+    return responses.withColumn("elements", J.json_elements("body")).withColumn(
+        "ok", F.coalesce((F.col("status") == 200) & F.col("elements").isNotNull(), F.lit(False))
     )
 
 

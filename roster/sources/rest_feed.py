@@ -20,7 +20,7 @@ day.
 Options: ``feeds`` (comma list) or ``feed``, ``start_date``, ``end_date``
 (ISO dates, inclusive), ``slice_days``, ``mode``, ``retries``,
 ``retry_delay``, ``timeout``, ``base_url``, ``login_path``,
-``path.<feed>``, ``method`` (GET or POST), ``username``, ``password``,
+``path.<feed>``, ``method`` (GET or POST), ``auth_prefix`` (before the token), ``username``, ``password``,
 ``transport`` and ``transport.<name>``.  Spark redacts options named like
 ``password`` in plans; the token lives only in the pickled reader.
 """
@@ -235,14 +235,11 @@ def records_of(responses: DataFrame) -> DataFrame:
     An answer that is a JSON array yields its elements; any other JSON
     value yields itself.  Failed calls keep one row with a null record.
     """
-    value = J.strict_json("body")
-    ok = responses.filter(F.col("error").isNull()).select(
-        "*", F.explode(J.array_or_self(value)).alias("_v")
-    ).withColumn("record", J.json_text("_v")).drop("_v", "body")
-    failed = responses.filter(F.col("error").isNotNull()).withColumn("record", F.lit(None).cast("string")).drop(
-        "body"
-    )
-    return ok.unionByName(failed)
+    nothing = F.array(F.lit(None).cast("variant"))
+    # One pass gives records and failures alike, so that no call is made twice.
+    elements = F.when(F.col("error").isNull(), F.coalesce(J.json_elements("body"), nothing)).otherwise(nothing)
+    found = responses.select("*", F.explode(elements).alias("_v"))
+    return found.withColumn("record", J.json_text("_v")).drop("_v", "body")
 
 
 def typed_records(records: DataFrame, feed: str = "removed_products") -> DataFrame:

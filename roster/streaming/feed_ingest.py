@@ -36,9 +36,8 @@ INGESTED_SCHEMA = T.StructType(
 
 def daily_records(stream: DataFrame) -> DataFrame:
     """One row per element of each day's answer."""
-    value = J.strict_json("body")
     return stream.select(
-        "feed", "day", "attempts", F.explode(J.array_or_self(value)).alias("_v")
+        "feed", "day", "attempts", F.explode(J.json_elements("body")).alias("_v")
     ).select(J.json_text("_v").alias("record"), "attempts", "feed", "day")
 
 
