@@ -51,15 +51,69 @@ class Vocabulary:
         self.bytes = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.size = len(ids)
 
-    def merge(self, text: str) -> list[str]:
-        """Byte-pair encoding of a short text: join the neighbours that make up the earliest piece, again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = min((self.ranks.get(a + b, self.size), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best[0] == self.size:
-                break
-            parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
-        return parts
+    def merges(self, text: str) -> tuple[list[tuple[str, str]], list[int]]:
+        """Steps of encoding a text: join the neighbours that make up the earliest piece, again and again.
+
+        Gives the first and last part before each step and after the last one,
+        and the rank of the piece that each step makes.
+        """
+        parts, edges, ranks = list(text), [], []
+        while True:
+            edges.append((parts[0], parts[-1]))
+            if len(parts) == 1:
+                return edges, ranks
+            rank, k = min((self.ranks.get(a + b, self.size), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == self.size:
+                return edges, ranks
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            ranks.append(rank)
+
+
+class Neighbours:
+    """Tells whether two pieces stay apart when their joined text is encoded.
+
+    Either side takes the steps it takes alone, until a step joins the parts
+    that meet between them.  The earliest piece is made first, and of equal
+    ones the left one, so the steps of both sides can be played side by side,
+    for many pairs at once.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, steps: dict[int, tuple]):
+        self._never = vocabulary.size
+        parts = {t for edges, _ in steps.values() for pair in edges for t in pair}
+        number = {t: n for n, t in enumerate(sorted(parts))}
+        width = max(len(edges) for edges, _ in steps.values())
+        self._rank = np.full((vocabulary.size, width), self._never)
+        self._first = np.zeros((vocabulary.size, width), dtype=np.int64)
+        self._last = np.zeros((vocabulary.size, width), dtype=np.int64)
+        for i, (edges, ranks) in steps.items():
+            self._rank[i, : len(ranks)] = ranks
+            self._first[i, : len(edges)] = [number[a] for a, _ in edges]
+            self._last[i, : len(edges)] = [number[b] for _, b in edges]
+        self._parts = len(number)
+        joins = sorted(
+            (number[t[:k]] * self._parts + number[t[k:]], rank)
+            for t, rank in vocabulary.ranks.items()
+            for k in range(1, len(t))
+            if t[:k] in number and t[k:] in number
+        )
+        self._joins, self._join_ranks = np.array(joins, dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        apart = np.ones(len(before), dtype=bool)
+        open_, i, j = np.arange(len(before)), np.zeros(len(before), dtype=np.int64), np.zeros(len(before), dtype=np.int64)
+        while len(open_) and len(self._joins):
+            a, b = before[open_], after[open_]
+            meeting = self._last[a, i] * self._parts + self._first[b, j]
+            at = np.minimum(np.searchsorted(self._joins, meeting), len(self._joins) - 1)
+            join = np.where(self._joins[at] == meeting, self._join_ranks[at], self._never)
+            left, right = self._rank[a, i], self._rank[b, j]
+            joined = (join < left) & (join <= right)
+            apart[open_[joined]] = False
+            going = ~joined & (np.minimum(left, right) < self._never)
+            step_left = left <= right
+            open_, i, j = open_[going], (i + step_left)[going], (j + ~step_left)[going]
+        return apart
 
 
 class SuffixEncoder(PieceMemory):
@@ -68,7 +122,10 @@ class SuffixEncoder(PieceMemory):
     def __init__(self, model: bytes):
         super().__init__()
         self.vocabulary = v = Vocabulary(model)
-        reachable = sorted((t.encode(), i) for i, t in v.texts.items() if v.merge(t) == [t])
+        steps = {i: v.merges(t) for i, t in v.texts.items()}
+        steps = {i: s for i, s in steps.items() if s[0][-1] == (v.texts[i], v.texts[i])}
+        self._neighbours = Neighbours(v, steps)
+        reachable = sorted((v.texts[i].encode(), i) for i in steps)
         self._keys = np.array([t for t, _ in reachable])
         self._key_ids = np.array([i for _, i in reachable])
         self._key_lengths = np.array([len(t) for t, _ in reachable])
@@ -123,8 +180,7 @@ class SuffixEncoder(PieceMemory):
         new = distinct(pairs[~free])
         new = new[np.searchsorted(self._pairs, new, side="right") == np.searchsorted(self._pairs, new)]
         if len(new):
-            texts = [(v.texts[p // (v.size + 1)], v.texts[p % (v.size + 1)]) for p in new.tolist()]
-            fits = np.array([v.merge(a + b) == [a, b] for a, b in texts])
+            fits = self._neighbours.stay_apart(new // (v.size + 1), new % (v.size + 1))
             at = np.searchsorted(self._pairs, new)
             self._pairs, self._fits = np.insert(self._pairs, at, new), np.insert(self._fits, at, fits)
         if not len(self._pairs):
