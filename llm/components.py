@@ -19,17 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller neighbours to the smallest one, until each component is a star.
     The rounds grow with the logarithm of the component size.  Neighbours
     are never gathered in one row; a vertex with very many of them is a
-    skewed join, which adaptive execution splits.  Loops are ignored.
+    skewed join, which adaptive execution splits, as the smallest neighbours
+    are written first and so are not summed up in the join's own tasks.
+    Loops are ignored.
     """
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b")
     pairs = stored(ordered.distinct(), "edges")
     before = _state(pairs)
     while True:
         both = pairs.union(pairs.select("b", "a")).toDF("a", "b")
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
         large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = stored(large.distinct(), "larger")
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(lowest, "a")
         pairs = small.select("a", "low").union(small.filter("b != low").select("b", "low")).toDF("a", "b").distinct()
         pairs = stored(pairs, "edges")
