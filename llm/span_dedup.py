@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.tables import corpus_table, ship
+from llm.tables import corpus_table, ship, stored
 from llm.word_hashes import fold_case, groups, hash_spans, mix, text_bytes, word_bounds
 
 RUN_SENTENCES, RUN_WORDS = 2, 25
@@ -113,7 +113,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "at")).alias("first"))
         .filter("times > 1")
     )
-    later = runs.join(repeats, "run").filter("struct(doc_id, at) != first")
+    # written first, so that adaptive execution can split the join on a very frequent run
+    later = runs.join(stored(repeats, "repeats"), "run").filter("struct(doc_id, at) != first")
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "till")).alias("spans"))
     return (
         texts.join(spans, "doc_id", "left")
