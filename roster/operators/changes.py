@@ -35,6 +35,8 @@ from roster.sources.storage import scratch_path
 
 _LOW = -(2**63)
 _HIGH = 2**63 - 1
+# Requests of one account are ordered within spans of this many seqs.
+SPAN = 100_000
 
 
 @dataclass
@@ -218,9 +220,11 @@ def update_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
         req.filter(F.col("_passes") & F.col("has_email")).select("seq", "user_id", "email")
     )
 
+    # Only an account whose stored email is asked for can stand in the way.
+    holders = checkpoint(users.select("id", "email").join(candidates.select("email"), "email", "left_semi"))
     accepted = candidates.limit(0)
     while True:
-        rejected = _email_rejections(candidates, users, accepted)
+        rejected = _email_rejections(candidates, holders, accepted)
         new_accepted = checkpoint(candidates.join(rejected, "seq", "left_anti"))
         same = new_accepted.count() == accepted.count() and new_accepted.join(
             accepted, "seq", "left_anti"
@@ -304,6 +308,27 @@ def _chain_members(starts: DataFrame, links: DataFrame) -> DataFrame:
     raise RuntimeError("password chains longer than 2**64")
 
 
+def _latest_before(rows: DataFrame, key: str, order: str, value: F.Column, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among earlier rows of the same key.
+
+    Rows are cut into spans of ``order`` first and each span is summed up in
+    one row, so a hot key spreads over its spans.
+    """
+    rows = rows.withColumn("_span", F.floor(F.col(order) / SPAN)).withColumn("_value", value)
+    spans = rows.groupBy(key, "_span").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_last")
+    )
+    earlier_spans = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select(key, "_span", F.last("_last", ignorenulls=True).over(earlier_spans).alias("_carried"))
+    earlier_rows = Window.partitionBy(key, "_span").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_within", F.last("_value", ignorenulls=True).over(earlier_rows))
+        .join(carried, [key, "_span"], "left")
+        .withColumn(out, F.coalesce("_within", "_carried"))
+        .drop("_span", "_value", "_within", "_carried")
+    )
+
+
 def change_passwords(users: DataFrame, requests: DataFrame, *, salt: str | None = None) -> ChangeResult:
     """Apply decoded password changes (``seq``, ``user_id``, ``valid``,
     ``has_old_password``, ``old_password``, ``has_new_password``,
@@ -340,9 +365,7 @@ def change_passwords(users: DataFrame, requests: DataFrame, *, salt: str | None
     accepted = _chain_members(starts, links).withColumn("_accepted", F.lit(True))
 
     judged = req.join(accepted, "seq", "left").withColumn("_accepted", F.coalesce(F.col("_accepted"), F.lit(False)))
-    wu = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    current = F.last(F.when(F.col("_accepted"), F.col("new_password")), ignorenulls=True).over(wu)
-    judged = judged.withColumn("_current", F.when(reach, current))
+    judged = _latest_before(judged, "user_id", "seq", F.when(F.col("_accepted"), F.col("new_password")), "_current")
     matched = F.when(F.col("_current").isNull(), F.col("_stored_ok")).otherwise(
         F.col("old_password") == F.col("_current")
     )
