@@ -126,6 +126,15 @@ def json_string(value: Column | str) -> Column:
     return F.try_variant_get(_col(value), "$", "string")
 
 
+def scalar_text(value: Column | str) -> Column:
+    """A JSON string as it is, or a JSON integer of any size as its digits; else null."""
+    v = _col(value)
+    sch = F.schema_of_variant(v)
+    # Integers beyond BIGINT are held as decimals without a fraction.
+    integer = sch.isin(*_INTEGER_TYPES) | sch.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)\z")
+    return F.when((sch == "STRING") | integer, F.try_variant_get(v, "$", "string"))
+
+
 def json_text(value: Column | str) -> Column:
     """Compact JSON text of a VARIANT."""
     return F.to_json(_col(value))

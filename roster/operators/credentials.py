@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from roster import schemas
 from roster.functions import passwords as P
+from roster.functions import patterns
+from roster.functions.timefns import utc_date
 from roster.operators.lookups import email_owners
 from roster.sources.accounts import accounts_table
 from roster.sources.request_log import decode_bodies, log_table, requests_of
+from roster.sources.storage import stored
 
 
 def hash_passwords(df: DataFrame, column: str = "password", salt: str | None = None, out: str = "password_hash") -> DataFrame:
@@ -106,9 +109,58 @@ def inactive_accounts(users: DataFrame, logins: DataFrame) -> DataFrame:
     return users.join(ok, "id", "left_anti").select("id", "username", "email")
 
 
+def login_lockout_candidates(users: DataFrame, logins: DataFrame, min_forms: int = 2) -> DataFrame:
+    """Accounts missed under ``min_forms`` or more spellings of their email:
+    ``(id, email, forms, failures)``.
+
+    A spelling misses when no account has it exactly, but this account has
+    it once outer white space and the case of A-Z are ignored.
+    """
+    sent = logins.filter(F.col("valid") & F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("n"))
+    missed = (
+        sent.join(users.select("email"), "email", "left_anti")
+        .groupBy(patterns.fold_outer("email").alias("_folded"))
+        .agg(F.count(F.lit(1)).alias("forms"), F.sum("n").alias("failures"))
+        .filter(F.col("forms") >= min_forms)
+    )
+    folded = users.select("id", "email", patterns.fold_outer("email").alias("_folded"))
+    return folded.join(missed, "_folded").select("id", "email", "forms", "failures")
+
+
+def password_spraying_daily(users: DataFrame, logins: DataFrame, min_emails: int = 10) -> DataFrame:
+    """Passwords that failed with ``min_emails`` or more emails on one UTC day:
+    ``(day, password_sha256, emails, failures, entered)``.
+
+    Each email names one account, so accounts entered are counted by email.
+    """
+    tried = successful_logins(users, logins).filter(
+        F.col("valid") & F.col("email").isNotNull() & F.col("password").isNotNull()
+    )
+    by_email = tried.groupBy(
+        utc_date("received_at").alias("day"), F.sha2("password", 256).alias("password_sha256"), "email"
+    ).agg(F.count_if(~F.col("success")).alias("failed"), F.count_if("success").alias("passed"))
+    return (
+        by_email.groupBy("day", "password_sha256")
+        .agg(
+            F.count_if(F.col("failed") > 0).alias("emails"),
+            F.sum("failed").alias("failures"),
+            F.count_if(F.col("passed") > 0).alias("entered"),
+        )
+        .filter(F.col("emails") >= min_emails)
+    )
+
+
 # Jobs over a folder of tables.
 
 
+def login_lockout_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return login_lockout_candidates(accounts_table(spark, tables_dir), decoded_logins(spark, tables_dir))
+
+
+def password_spraying_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return password_spraying_daily(accounts_table(spark, tables_dir), decoded_logins(spark, tables_dir))
+
+
 def verify_logins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify_logins(accounts_table(spark, tables_dir), decoded_logins(spark, tables_dir))
 
@@ -128,7 +180,8 @@ def check_passwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hash_passwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = decode_bodies(requests_of(log_table(spark, tables_dir), "register"), ("password",))
     reqs = reqs.filter(F.col("valid") & F.col("password").isNotNull()).select("seq", "password")
-    return hash_passwords(reqs)
+    # Written once, so that reading the result again does not draw new salts.
+    return stored(hash_passwords(reqs), "password_hashes")
 
 
 def inactive_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from roster import schemas
 from roster.functions import passwords as P
 from roster.functions import patterns
 from roster.session import checkpoint
-from roster.sources.accounts import accounts_table
-
+from roster.sources.accounts import accounts_table, write_users
+from roster.sources.storage import scratch_path, stored
 
 
 def _repeated_rows(users: DataFrame, column: str) -> F.Column:
@@ -64,6 +64,30 @@ def check_constraints(users: DataFrame) -> DataFrame:
     return stacked.join(F.broadcast(severity), "rule").select("rule", "severity", "violations")
 
 
+def enforce_account_constraints(users: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
+    """Split accounts by the declared rules and write both parts to new folders.
+
+    An account without username, email or password is rejected; of the
+    others with one exact email, the lowest id is accepted.  Returns
+    ``(id, accepted, reason, holder_id)`` for every account, from the
+    tables written.
+    """
+    spark = users.sparkSession
+    complete = F.col("username").isNotNull() & F.col("email").isNotNull() & F.col("password").isNotNull()
+    holders = stored(users.filter(complete).groupBy("email").agg(F.min("id").alias("_holder")), "email_holders")
+    reason = F.when(~complete, F.lit("null_value")).when(F.col("id") != F.col("_holder"), F.lit("email_taken"))
+    judged = users.join(holders, "email", "left").withColumn("reason", reason)
+    accepted = write_users(judged.filter(F.col("reason").isNull()), accepted_path)
+    rejected = judged.filter(F.col("reason").isNotNull()).select(
+        *schemas.ACCOUNTS.names, "reason", F.when(F.col("reason") == "email_taken", F.col("_holder")).alias("holder_id")
+    )
+    rejected.write.mode("errorifexists").parquet(rejected_path)
+    rejected = spark.read.schema(rejected.schema).parquet(rejected_path)
+    return accepted.select(
+        "id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("holder_id")
+    ).unionByName(rejected.select("id", F.lit(False).alias("accepted"), "reason", "holder_id"))
+
+
 def invalid_password_hashes(users: DataFrame) -> DataFrame:
     """Accounts whose stored password can never verify: ``(id, reason)``."""
     reason = F.when(F.col("password").isNull(), F.lit("null")).when(
@@ -165,6 +189,12 @@ def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_constraints(accounts_table(spark, tables_dir))
 
 
+def enforce_account_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforce_account_constraints(
+        accounts_table(spark, tables_dir), scratch_path(spark, "accepted_accounts"), scratch_path(spark, "rejected_accounts")
+    )
+
+
 def invalid_password_hashes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invalid_password_hashes(accounts_table(spark, tables_dir))
 

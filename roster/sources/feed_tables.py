@@ -19,6 +19,11 @@ def feed_store_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "feed_store.parquet"))
 
 
+def later_store_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the service came to hold after ``feed_store``, in the same columns."""
+    return spark.read.parquet(os.path.join(tables_dir, "feed_store_later.parquet"))
+
+
 def responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed answers, each ``response_id`` once."""
     raw = spark.read.parquet(os.path.join(tables_dir, "feed_responses.parquet"))

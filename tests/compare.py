@@ -17,6 +17,7 @@ TABLES = (
     "accounts",
     "account_requests",
     "feed_store",
+    "feed_store_later",
     "feed_faults",
     "feed_ranges",
     "feed_responses",
