@@ -30,8 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roster.functions import json_fields as J
+from roster.functions import records as R
 from roster.functions.records import FEEDS
+from roster.operators.feed_analytics import payload_records
 from roster.session import checkpoint
+from roster.sources import storage
 from roster.sources.feed_reads import DAILY_RANGE, SECOND_RANGE
 from roster.sources.rest_feed import read_responses, records_of
 
@@ -45,7 +49,7 @@ LANDED_SCHEMA = T.StructType(
 
 
 class FeedPullFailed(RuntimeError):
-    """Some feeds still failed after their retries; the others landed."""
+    """Some feeds still failed after their retries."""
 
     def __init__(self, path: str, failures: list[tuple[str, str]]):
         self.path = path
@@ -61,6 +65,11 @@ def _fetch_once(spark: SparkSession, feeds, start, end, options) -> DataFrame:
     return checkpoint(responses)
 
 
+def _failures(responses: DataFrame) -> list[tuple[str, str]]:
+    """Feed and error of each failed call; there is one call per feed."""
+    return [(r["feed"], r["error"]) for r in responses.filter(F.col("error").isNotNull()).select("feed", "error").collect()]
+
+
 def read_landed_pull(spark: SparkSession, path: str) -> DataFrame:
     """The landed records of a pull: ``(feed, attempts, record)``."""
     return spark.read.schema(LANDED_SCHEMA).parquet(path).select("feed", "attempts", "record")
@@ -80,10 +89,7 @@ def scheduled_feed_pull(
     feeds landed) and return them.  Raises ``FeedPullFailed`` after landing
     when any feed still failed; that feed lands nothing."""
     responses = _fetch_once(spark, feeds, start, end, options)
-    failures = [
-        (r["feed"], r["error"])
-        for r in responses.filter(F.col("error").isNotNull()).select("feed", "error").collect()
-    ]
+    failures = _failures(responses)
     landed = records_of(responses.filter(F.col("error").isNull())).select("attempts", "record", "feed")
     (
         landed.write.mode("overwrite")
@@ -117,6 +123,51 @@ def sequential_feed_pull(
     return out
 
 
+def _product_rows(records: DataFrame) -> DataFrame:
+    """``(feed, product_id, removed_at)`` of records with a product id, given their VARIANT ``value``."""
+    value = F.col("value")
+    return records.select(
+        "feed", R.product_id(value).alias("product_id"), R.removed_at(value).alias("removed_at")
+    ).filter(F.col("product_id").isNotNull())
+
+
+def new_removals_report(
+    spark: SparkSession,
+    responses: DataFrame,
+    root: str,
+    options: dict | None = None,
+    *,
+    start: dt.date = DAILY_RANGE[0],
+    end: dt.date = DAILY_RANGE[1],
+    feeds=FEEDS,
+) -> DataFrame:
+    """Pull the feeds and report the products this pull is the first to reveal:
+    ``(feed, product_id, records, last_removed_at)``.
+
+    The pull lands in the next ``snapshot=N`` folder under ``root``.  Known
+    are, per feed, the products of the landed answers ``responses`` and of
+    earlier snapshots, so a second run over the same records reports none.
+    If a feed still fails, nothing lands and ``FeedPullFailed`` is raised;
+    the next run then reports what this one would have.
+    """
+    earlier = [storage.snapshot_path(root, n) for n in storage.list_snapshots(spark, root)]
+    path = storage.next_snapshot(spark, root)
+    answers = _fetch_once(spark, feeds, start, end, options)
+    if failures := _failures(answers):
+        raise FeedPullFailed(path, failures)
+    records_of(answers).select("attempts", "record", "feed").write.partitionBy("feed").parquet(path)
+    landed = read_landed_pull(spark, path)
+    known = _product_rows(payload_records(responses))
+    for path in earlier:
+        known = known.unionByName(_product_rows(read_landed_pull(spark, path).withColumn("value", J.strict_json("record"))))
+    revealed = (
+        _product_rows(landed.withColumn("value", J.strict_json("record")))
+        .groupBy("feed", "product_id")
+        .agg(F.count(F.lit(1)).alias("records"), F.max("removed_at").alias("last_removed_at"))
+    )
+    return revealed.join(known.select("feed", "product_id").distinct(), ["feed", "product_id"], "left_anti")
+
+
 # Environment variables read by the command-line entry point; the values
 # are passed on as reader options and never logged.
 ENV_OPTIONS = {
