@@ -1,18 +1,23 @@
-"""Main text of web pages, by paths that the pages of a host agree on.
+"""Main text of web pages, by containers that the pages of a host agree on.
 
 Each page is cut into text blocks, each with the path of its containers: tag
 and class names from the outermost in, with digits generalised, so that
-pages made from one template have equal paths.  A page votes for the path
-whose direct blocks hold most text outside links.  Spark counts the votes of
-each host, and every page is then extracted by its host's winning path.  A
-page without that path falls back to the path it voted for.
+pages made from one template have equal paths.  Blocks marked as lying beside
+the article (navigation, advertisements, comments and the like) go at once.
+
+A page votes for the path whose direct blocks hold most text outside links,
+and headings, leads and sections around that path stay with it.
+Containers beside it go only if most pages of the host repeat them with the
+same text, or if they hold nothing but links and lie outside any article or
+main element.  Spark counts the votes and the repeated containers per host.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from hashlib import blake2b
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -44,6 +49,9 @@ _ASIDE_NAMES = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|"
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
+_ARTICLE = re.compile(r">(?:article|main)(?![^.>])")
+#: A container repeats on a host if it has the same text on this many pages and on more than half of all.
+REPEATED_PAGES = 3
 
 
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
@@ -95,7 +103,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         in_article = any(up == "article" for up, _, _ in stack)
         beside = beside or tag in _ASIDE or (tag == "header" and not in_article)
         beside = beside or (tag not in ("body", "article", "main") and bool(_ASIDE_NAMES.search(" ".join(names.values()))))
-        name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "")).split())])
+        name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "").replace(">", "")).split())])
         stack.append((tag, f"{path}>{name}", beside))
     if at < len(html):
         add(html[at:])
@@ -111,26 +119,62 @@ def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
     return max(scores, key=scores.get) if scores else None
 
 
-def extract(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """Blocks in the containers of ``path``, or else of the page's own best path."""
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode(), digest_size=8).digest(), signed=True)
 
-    def within(top: str) -> list[str]:
-        return [text for own, text, _ in blocks if own == top or own.startswith(top + ">")]
 
-    found = within(path) if path is not None else []
-    own = best_path(blocks)
-    return "\n\n".join(found or (within(own) if own is not None else []))
+def _branch(path: str, main: str) -> str | None:
+    """The outermost container of ``path`` beside ``main``; None if one of the two paths holds the other."""
+    own, other = path.split(">"), main.split(">")
+    same = next((k for k, (a, b) in enumerate(zip(own, other)) if a != b), None)
+    return None if same is None else ">".join(own[: same + 1])
+
+
+def branches(blocks: list[tuple[str, str, int]], main: str) -> tuple[list[str | None], dict[str, int]]:
+    """The container beside ``main`` that each block lies in, if any, and a digest of each such container with its text."""
+    of = {path: _branch(path, main) for path in {path for path, _, _ in blocks}}
+    texts: dict[str, list[str]] = defaultdict(list)
+    for path, text, _ in blocks:
+        if of[path] is not None:
+            texts[of[path]].append(text)
+    return [of[path] for path, _, _ in blocks], {branch: _digest([branch, *held]) for branch, held in texts.items()}
+
+
+def extract(blocks: list[tuple[str, str, int]], path: str | None, repeated: Iterable[int] = ()) -> str:
+    """All blocks but those in ``repeated`` containers and link lists beside ``path``, or else beside the page's own best path."""
+    if not blocks:
+        return ""
+    if path is None or not any(own == path or own.startswith(path + ">") for own, _, _ in blocks):
+        path = best_path(blocks)
+    beside, digests = branches(blocks, path)
+    repeated = set(repeated)
+    worded = {branch for branch, (_, text, linked) in zip(beside, blocks) if linked < len(text)}
+    gone = {
+        branch
+        for branch, digest in digests.items()
+        if digest in repeated or branch not in worded and not _ARTICLE.search(branch)
+    }
+    return "\n\n".join(text for branch, (_, text, _) in zip(beside, blocks) if branch not in gone)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the best path of each page, and one with the digest of each container beside it."""
     for batch in batches:
-        paths = [best_path(text_blocks(html or "")) for html in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
+        rows = []
+        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if blocks := text_blocks(html or ""):
+                path, page = best_path(blocks), _digest([text for _, text, _ in blocks])
+                rows.append((host, path, None, page))
+                rows.extend((host, None, digest, page) for digest in branches(blocks, path)[1].values())
+        columns = list(zip(*rows)) or [()] * 4
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "container", "page"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [extract(text_blocks(h or ""), p) for h, p in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+        html, paths, repeated = (batch.column(k).to_pylist() for k in (2, 3, 4))
+        texts = [extract(text_blocks(h or ""), p, r or ()) for h, p, r in zip(html, paths, repeated)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
             ["page_id", "url", "text", "n_chars"],
@@ -148,14 +192,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ship(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string").filter("path IS NOT NULL")
-    counts = votes.groupBy("host", "path").count()
-    winners = stored(
-        counts.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")), "host-paths"
+    votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string, container long, page long")
+    # copies of one page are no sign of a repeated container
+    counts = stored(
+        votes.groupBy("host", "path", "container")
+        .agg(F.count("*").alias("count"), (F.min("page") != F.max("page")).alias("differ"))
+        .filter(f"path IS NOT NULL OR differ AND count >= {REPEATED_PAGES}"),
+        "host-votes",
+    )
+    winners = (
+        counts.filter("path IS NOT NULL")
+        .groupBy("host")
+        .agg(F.max_by("path", F.struct("count", "path")).alias("path"), F.sum("count").alias("pages"))
+    )
+    repeated = (
+        counts.filter("path IS NULL")
+        .join(winners.select("host", "pages"), "host")
+        .filter("2 * count > pages")
+        .groupBy("host")
+        .agg(F.collect_list("container").alias("repeated"))
     )
+    hosts = stored(winners.join(repeated, "host", "left").select("host", "path", "repeated"), "host-paths")
     return (
-        pages.join(winners, "host", "left")
-        .select("page_id", "url", "html", "path")
+        pages.join(hosts, "host", "left")
+        .select("page_id", "url", "html", "path", "repeated")
         .mapInArrow(_texts, "page_id long, url string, text string, n_chars long")
     )
 

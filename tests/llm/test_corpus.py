@@ -159,6 +159,26 @@ def test_pages_lose_what_lies_beside_the_article(spark):
     assert [r.text for r in out.orderBy("page_id").collect()] == ["T & t\n\nSome text\n\nmore"] * 2 + [""]
 
 
+def test_pages_keep_the_whole_article(spark):
+    body = "<div class=body><p>The longest text of number {0}, by far, stands here.</p></div>"
+    pages = [
+        "<body><article><h1>Title {0}</h1><p>Lead {0}</p>" + body + "<ul><li><a href=x>Source {0}</a></ul></article>",
+        "<body><h1>Title {0}</h1><section class=a>First {0}</section><section class=b>Second part, longer, {0}</section>",
+        "<body><main><p>Text {0}</p><table><tr><td>A table that outweighs its text {0}</table></main>",
+    ]
+    wrapped = "<body><div class=wrap><div class=top>Call us today</div><p>Lead {0}</p>" + body + "<div class=more><a href=x>Next {0}</a></div></div>"
+    rows = [(k, f"http://{'abc'[k]}.example/", page.format(k)) for k, page in enumerate(pages)]
+    rows += [(k + 10, "http://a.example/", page.format(k)) for k, page in enumerate(pages)]  # mixed templates on one host
+    rows += [(k, "http://w.example/", wrapped.format(k)) for k in range(20, 24)]
+    out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text.split("\n\n") for r in out.collect()}
+    longest = "The longest text of number {}, by far, stands here."
+    assert texts[0] == texts[10] == ["Title 0", "Lead 0", longest.format(0), "Source 0"]
+    assert texts[1] == texts[11] == ["Title 1", "First 1", "Second part, longer, 1"]
+    assert texts[2] == texts[12] == ["Text 2", "A table that outweighs its text 2"]
+    assert [texts[k] for k in range(20, 24)] == [[f"Lead {k}", longest.format(k)] for k in range(20, 24)]
+
+
 def test_quality_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
