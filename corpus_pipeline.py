@@ -29,20 +29,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(quality.quality_score("text", weights) >= quality.THRESHOLD)
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows whose doc_id is marked as kept; of rows that repeat a doc_id, one."""
-    kept = decisions.filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``row`` of each ``key`` that ``kept`` holds; of rows that share a key, one."""
+    return rows.join(kept.distinct(), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text; null and empty texts are one text."""
-    return _keep(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)))
+    """Keep one document of each text, also where doc_ids are null or repeated; null and empty texts are one text."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    rows = docs.select(F.struct("doc_id", digest.alias("text_sha256")).alias("key"), F.struct("*").alias("row"))
+    decisions = exact_dedup.deduplicate(docs, exact_dedup.new_index(spark))
+    return _keep(rows, decisions.filter("kept").select(F.struct("doc_id", "text_sha256").alias("key")))
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``key`` and ``row`` of each document: its doc_id, or a number above 2 ** 62 where that is null or another text's."""
+    text = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.min(text).alias("first"), F.max(text).alias("last"))
+    shared = stored(ids.filter("first != last").select(F.col("doc_id").alias("shared_id"), "first"), "shared-ids")
+    rows = docs.select("doc_id", text.alias("hash"), F.xxhash64("text", "doc_id").alias("other"), F.struct("*").alias("row"))
+    own = "doc_id IS NOT NULL AND coalesce(hash = first, true)"
+    key = F.expr(f"if({own}, doc_id, shiftrightunsigned(other, 2) | shiftleft(1L, 62))")
+    return rows.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select(key.alias("key"), "row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _keep(docs, near_dedup.near_duplicates(docs))
+    """Keep one document of each group of near duplicates; null and repeated doc_ids count as the largest."""
+    rows = _with_own_ids(docs)
+    decisions = near_dedup.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    return _keep(rows, decisions.filter("kept").select(F.col("doc_id").alias("key")))
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

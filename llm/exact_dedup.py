@@ -51,7 +51,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     earlier batch has admitted the text: then keep_id names that batch's row
     and no row of this one stays.  Returns doc_id, keep_id, group_size (rows
     of this batch with the text), kept and text_sha256, one row per input
-    row.  Rows repeated whole, doc_id included, all carry the same answer.
+    row.  Rows repeated whole, doc_id included, all carry the same answer.  A
+    null doc_id counts as the smallest.
     Columns of ``docs`` other than doc_id and text are ignored.
     """
     hashed = stored(
@@ -62,17 +63,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     known = index.rows()
     if known is not None:
-        known = known.withColumnRenamed("keep_id", "known_id")
+        known = known.select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("admitted"))
         groups = stored(groups.join(known, "digest", "left"), "digest-groups")
-        index.append(groups.filter("known_id IS NULL"))
+        index.append(groups.filter("admitted IS NULL"))
     else:
         index.append(groups)
-        groups = groups.withColumn("known_id", F.lit(None).cast("long"))
+        groups = groups.selectExpr("*", "CAST(NULL AS BIGINT) AS known_id", "CAST(NULL AS BOOLEAN) AS admitted")
     return hashed.join(groups, "digest").select(
         "doc_id",
-        F.coalesce("known_id", "keep_id").alias("keep_id"),
+        F.when(F.col("admitted"), F.col("known_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         "group_size",
-        (F.col("known_id").isNull() & (F.col("doc_id") == F.col("keep_id"))).alias("kept"),
+        (F.col("admitted").isNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

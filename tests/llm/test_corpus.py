@@ -191,3 +191,14 @@ def test_pipeline_stages_pass_columns_on(spark, data_root):
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns, name
+
+
+def test_null_and_repeated_ids_keep_each_text(spark):
+    texts = ["one text", "another text", "a third one", "the fourth text", "the fourth text", "", PASSAGE, PASSAGE + " more"]
+    ids = [None, None, 7, 7, 7, None, None, 9]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in exact.collect()) == sorted(set(texts))
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert near.schema == docs.schema
+    assert sorted(r.text for r in near.collect()) == sorted({*texts} - {PASSAGE})
