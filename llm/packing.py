@@ -6,8 +6,9 @@ it.  Tier by tier, from the longest, each rest opens a window of its tier's
 size, and the gap is filled from shorter tiers: with the longest document
 rests that fit, then with a piece cut off the next one.  So windows carry no
 padding.  What is left when a task's input ends is laid out in windows whose
-sizes are powers of two.  Finished windows are dealt to step groups of equal
-token count.
+sizes are powers of two.  Finished windows are dealt to step groups from the
+longest on, which fills every group to the same token count; only the last
+group of a task can be smaller.
 
 Each task packs the documents that it reads and holds at most
 ``buffer_tokens`` of them, so nothing is shuffled and memory stays bounded
@@ -57,16 +58,16 @@ _SPARK_PIECES = (
 
 
 class _Packer:
-    """Packs one task's documents; ``rows`` collects (piece, sequence, offset, window)."""
+    """Packs one task's documents; ``windows`` collects finished windows, each a list of pieces, for their step groups."""
 
     def __init__(self, task: int, tiers: tuple[int, ...]):
         self.tiers = sorted(tiers)
         self.next_sequence = task << 32
-        self.step, self.step_left = task << 32, STEP_TOKENS
+        self.step = task << 32
         self.rests: list[tuple[int, int, int]] = []  # (length, document, start), ascending
         self.documents: dict[int, tuple[int, np.ndarray, int]] = {}
         self.count = self.waiting = 0
-        self.rows: list[tuple] = []
+        self.windows: list[tuple[int, list[tuple]]] = []
 
     def add(self, doc_id: int, ids: np.ndarray) -> None:
         key, self.count = self.count, self.count + 1
@@ -81,16 +82,12 @@ class _Packer:
     def _emit(self, pieces: list[tuple[int, int, int]]) -> None:
         """Lay pieces out as one window, which they fill."""
         window = sum(length for length, _, _ in pieces)
-        if self.step_left < window:
-            self.step, self.step_left = self.step + 1, STEP_TOKENS
-        self.step_left -= window
-        offset = 0
+        offset, rows = 0, []
         for length, key, start in pieces:
             doc_id, ids, total = self.documents[key]
-            self.rows.append(
-                (doc_id, start, length, total, self.next_sequence, offset, window, self.step, ids[start : start + length])
-            )
+            rows.append((doc_id, start, length, total, self.next_sequence, offset, window, ids[start : start + length]))
             offset += length
+        self.windows.append((window, rows))
         self.next_sequence += 1
 
     def _fill(self, gap: int) -> list[tuple[int, int, int]]:
@@ -120,8 +117,27 @@ class _Packer:
         kept = {key for _, key, _ in self.rests}
         self.documents = {key: self.documents[key] for key in kept}
 
-    def take(self) -> Iterator[pa.RecordBatch]:
-        rows, self.rows = self.rows, []
+    def _grouped(self, last: bool) -> list[tuple]:
+        """Pieces of full step groups; unless it is the ``last`` call, the windows left over wait for more."""
+        rows, group, left = [], [], STEP_TOKENS
+        for window, pieces in sorted(self.windows, key=lambda w: w[0], reverse=True):
+            if group and window > left:
+                rows += self._close(group)
+                group, left = [], STEP_TOKENS
+            group.append((window, pieces))
+            left -= window
+        if group and (last or left <= 0):
+            rows += self._close(group)
+            group = []
+        self.windows = group
+        return rows
+
+    def _close(self, group: list[tuple[int, list[tuple]]]) -> list[tuple]:
+        step, self.step = self.step, self.step + 1
+        return [(*piece[:7], step, piece[7]) for _, pieces in group for piece in pieces]
+
+    def take(self, last: bool) -> Iterator[pa.RecordBatch]:
+        rows = self._grouped(last)
         for k in range(0, len(rows), 1000):
             columns = list(zip(*rows[k : k + 1000]))
             lengths = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
@@ -157,10 +173,10 @@ def pack_documents(
                 held += len(ids)
                 if held >= buffer_tokens:
                     packer.pack(last=False)
-                    yield from packer.take()
+                    yield from packer.take(last=False)
                     held = 0
         packer.pack(last=True)
-        yield from packer.take()
+        yield from packer.take(last=True)
 
     return docs.select("doc_id", "text").mapInArrow(run, _SPARK_PIECES)
 

@@ -72,6 +72,21 @@ def test_windows_hold_every_id_once_and_are_full(docs, nothing):
     assert packing.pack_documents(nothing, model).count() == 0
 
 
+def test_step_groups_of_a_task_are_full_but_the_last():
+    rng = np.random.default_rng(3)
+    packer, pieces = packing._Packer(0, packing.TIERS), []
+    for k in range(3000):
+        packer.add(k, np.zeros(rng.integers(1, 3000), dtype=np.int32))
+        if k % 500 == 499:
+            packer.pack(last=k == 2999)
+            pieces += pa.Table.from_batches(packer.take(last=k == 2999), packing.PIECES).to_pylist()
+    tokens = {}
+    for piece in pieces:
+        tokens[piece["step_group"]] = tokens.get(piece["step_group"], 0) + piece["length"]
+    assert len({p["window"] for p in pieces}) > 3 and sum(tokens.values()) == sum({p["doc_id"]: p["doc_tokens"] for p in pieces}.values())
+    assert {tokens[step] for step in sorted(tokens)[:-1]} == {packing.STEP_TOKENS}
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, scratch_dir):
     model = tokenizing.read_tokenizer(token_files.TOKENIZER)
     token_files.write_token_files(docs, scratch_dir + "/tokens", model)
