@@ -36,6 +36,13 @@ _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = rf"{_BYTE}(?:\.{_BYTE}){{3}}(?!\.?\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Country codes as they are assigned: of one, two or three digits, none the beginning of another.
+COUNTRY = (
+    r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|"
+    r"(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d)"
+)
+#: Numbers with a country code and 8 to 12 more digits, grouped in any way.
+WORLD_PHONE = rf"{COUNTRY}(?:[ .()/-]{{0,2}}\d){{8,12}}(?!\d)"
 SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d)"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
 ISO_DATE = r"\d{4}-\d\d-\d\d(?!\d)"
@@ -43,7 +50,7 @@ SLASH_DATE = r"\d\d/\d\d/\d{4}(?!\d)"
 DOT_DATE = r"\d\d\.\d\d\.\d{4}(?!\d)"
 TOKEN = r"""(?<=(?i:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9]{16,80}(?=["'])"""
 #: A value starts where no letter, digit or sign that could belong to it comes before.
-ANY = rf"(?<![A-Za-z0-9._%+-])(?:{'|'.join([EMAIL, IPV4, ISO_DATE, DOT_DATE, SLASH_DATE, SSN, PHONE, CARD, TOKEN])})"
+ANY = rf"(?<![A-Za-z0-9._%+-])(?:{'|'.join([EMAIL, IPV4, ISO_DATE, DOT_DATE, SLASH_DATE, SSN, PHONE, WORLD_PHONE, CARD, TOKEN])})"
 
 
 def _literal(text: str) -> str:
@@ -123,9 +130,13 @@ def _pseudonym(key: str) -> str:
     address = f"aggregate({octets}, 0L, (s, o) -> s * 256 + o)"
     moved = f"transform(array({_permute_number(address, 65536, 65536, key + ':ip')}), n -> concat_ws('.', shiftright(n, 24), shiftright(n, 16) & 255, shiftright(n, 8) & 255, n & 255))[0]"
     payload = f"transform(array({_permute_characters(f'left({digits}, length({digits}) - 1)', DIGITS, key + ':card')}), p -> concat(p, (10 - {_luhn_sum('p', 1)} % 10) % 10))[0]"
-    country = "regexp_extract(v, '^[+][0-9]+', 0)"
-    rest = f"substring(v, length({country}) + 1)"
-    number = _permute_characters(f"regexp_replace({rest}, '[^0-9]', '')", DIGITS, key + ":phone")
+
+    def phone(country: str) -> str:
+        code = f"regexp_extract(v, {_literal('^' + country)}, 0)"
+        rest = f"substring(v, length({code}) + 1)"
+        number = _permute_characters(f"regexp_replace({rest}, '[^0-9]', '')", DIGITS, key + ":phone")
+        return f"concat({code}, {_in_format(rest, number, '[0-9]')})"
+
     token_hex = _permute_characters("lower(v)", HEX, key + ":token")
     token_any = _permute_characters("lower(v)", LETTERS_DIGITS, key + ":token")
     return f"""CASE
@@ -135,7 +146,8 @@ def _pseudonym(key: str) -> str:
         WHEN {like(DOT_DATE)} THEN {_date('v', 'dd.MM.yyyy', key)}
         WHEN {like(SLASH_DATE)} THEN {_date('v', 'MM/dd/yyyy', key)}
         WHEN {like(SSN)} THEN {_in_format('v', _permute_characters(digits, DIGITS, key + ':ssn'), '[0-9]')}
-        WHEN {like(PHONE)} THEN concat({country}, {_in_format(rest, number, '[0-9]')})
+        WHEN {like(PHONE)} THEN {phone('[+][0-9]+')}
+        WHEN {like(WORLD_PHONE)} THEN {phone(COUNTRY)}
         WHEN {like(CARD)} THEN if({_luhn_sum(digits, 0)} % 10 = 0, {_in_format('v', payload, '[0-9]')}, v)
         WHEN lower(v) rlike '^[0-9a-f]+$' THEN if(v = upper(v), upper({token_hex}), {token_hex})
         ELSE if(v = upper(v), upper({token_any}), {token_any}) END"""

@@ -142,6 +142,16 @@ def test_pseudonyms_keep_format_validity_and_equality(spark):
     assert out[4] != texts[4] and out[5:] == [None, ""]
 
 
+def test_phone_numbers_of_any_grouping_get_pseudonyms(spark):
+    # made-up phone numbers; the last has no valid country code, the one before too few digits
+    texts = ["+33 1 42 68 53 00", "+49 30 12345678", "+4930123456789", "+44 (0)20 7946 0958", "+351 21 123 45 67", "+49 30 123", "+0 30 12345678"]
+    rows = spark.createDataFrame([(k, f"Call {t}, now.") for k, t in enumerate(texts)], "doc_id long, text string")
+    out = [r.text[5:-6] for r in pseudonyms.pseudonymise(rows, "k1").orderBy("doc_id").collect()]
+    shape = lambda t: "".join("0" if c.isdigit() else c for c in t)
+    assert [shape(t) for t in out] == [shape(t) for t in texts] and out[5:] == texts[5:]
+    assert all(a != b and a[:3] == b[:3] for a, b in zip(out[:5], texts))
+
+
 def test_permutations_reach_every_value_once(spark):
     number = pseudonyms._permute_number("id", 147, 487, "k")
     text = pseudonyms._permute_characters("lpad(cast(id AS string), 5, '0')", pseudonyms.DIGITS, "k")
