@@ -66,11 +66,11 @@ def _hash_number(salt: str, part: str) -> str:
 def _permute_characters(text: str, alphabet: str, key: str) -> str:
     """SQL: ``text``, made of characters of ``alphabet``, permuted among all such texts of its length.
 
-    Halves of up to 42 characters take their own three hexadecimal digits each of a 512-bit hash.
+    Each character takes its own three hexadecimal digits of a 512-bit hash, and every 42 characters take a new hash.
     """
     size = len(alphabet)
-    hashed = f"sha2(concat('{key}:', k, ':', s.b), 512)"
-    shift = f"cast(conv(substring({hashed}, 3 * i - 2, 3), 16, 10) as int)"
+    hashed = f"sha2(concat('{key}:', k, if(i > 42, concat(':', (i - 1) div 42), ''), ':', s.b), 512)"
+    shift = f"cast(conv(substring({hashed}, 3 * ((i - 1) % 42) + 1, 3), 16, 10) as int)"
     moved = f"substring('{alphabet}', 1 + (instr('{alphabet}', c) - 1 + {shift}) % {size}, 1)"
     added = f"if(s.a = '', '', array_join(zip_with(split(s.a, ''), sequence(1, length(s.a)), (c, i) -> {moved}), ''))"
     return (

@@ -152,6 +152,14 @@ def test_phone_numbers_of_any_grouping_get_pseudonyms(spark):
     assert all(a != b and a[:3] == b[:3] for a, b in zip(out[:5], texts))
 
 
+def test_long_mail_names_keep_their_length_and_differ(spark):
+    # made-up addresses that differ in one late character
+    names = ["a" * 199 + c for c in "abcdefgh"] + ["b" * 90 + c + "b" * 109 for c in "acdefghi"]
+    rows = spark.createDataFrame([(k, n + "@example.com") for k, n in enumerate(names)], "doc_id long, text string")
+    out = {r.text for r in pseudonyms.pseudonymise(rows, "k1").collect()}
+    assert len(out) == len(names) and {len(t) for t in out} == {200 + len("@example.com")}
+
+
 def test_permutations_reach_every_value_once(spark):
     number = pseudonyms._permute_number("id", 147, 487, "k")
     text = pseudonyms._permute_characters("lpad(cast(id AS string), 5, '0')", pseudonyms.DIGITS, "k")
