@@ -58,15 +58,16 @@ class FeedPullFailed(RuntimeError):
         super().__init__(f"feed pull failed for {text}")
 
 
-def _fetch_once(spark: SparkSession, feeds, start, end, options) -> DataFrame:
-    """Call each feed once for the range (one login shared by all calls),
-    keeping failures as rows, and materialise the answers."""
-    responses = read_responses(spark, list(feeds), start, end, options, mode="PERMISSIVE")
+def _fetch_once(spark: SparkSession, feeds, start, end, options, slice_days: int | None = None) -> DataFrame:
+    """Call each feed once for the range, or for each ``slice_days`` of it
+    (one login shared by all calls), keeping failures as rows, and
+    materialise the answers."""
+    responses = read_responses(spark, list(feeds), start, end, options, slice_days=slice_days, mode="PERMISSIVE")
     return checkpoint(responses)
 
 
 def _failures(responses: DataFrame) -> list[tuple[str, str]]:
-    """Feed and error of each failed call; there is one call per feed."""
+    """Feed and error of each failed call."""
     return [(r["feed"], r["error"]) for r in responses.filter(F.col("error").isNotNull()).select("feed", "error").collect()]
 
 
@@ -144,15 +145,16 @@ def new_removals_report(
     """Pull the feeds and report the products this pull is the first to reveal:
     ``(feed, product_id, records, last_removed_at)``.
 
-    The pull lands in the next ``snapshot=N`` folder under ``root``.  Known
+    Each day of a feed is a call and a task of its own, so no answer grows
+    with the range.  The pull lands in the next ``snapshot=N`` folder under ``root``.  Known
     are, per feed, the products of the landed answers ``responses`` and of
     earlier snapshots, so a second run over the same records reports none.
-    If a feed still fails, nothing lands and ``FeedPullFailed`` is raised;
+    If a call still fails, nothing lands and ``FeedPullFailed`` is raised;
     the next run then reports what this one would have.
     """
     earlier = [storage.snapshot_path(root, n) for n in storage.list_snapshots(spark, root)]
     path = storage.next_snapshot(spark, root)
-    answers = _fetch_once(spark, feeds, start, end, options)
+    answers = _fetch_once(spark, feeds, start, end, options, slice_days=1)
     if failures := _failures(answers):
         raise FeedPullFailed(path, failures)
     records_of(answers).select("attempts", "record", "feed").write.partitionBy("feed").parquet(path)
