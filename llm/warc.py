@@ -61,7 +61,7 @@ _URIS = ("record_id", "refers_to")  # written in angle brackets
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: A file is full at this size, and small files are read together up to it.
-FILE_BYTES = 256 << 20
+FILE_BYTES = 128 << 20
 #: Payload bytes sent from a reading task at a time.
 BATCH_BYTES = 4 << 20
 GZIP_LEVEL = 4
