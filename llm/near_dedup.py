@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.components import connected_components
+from llm.components import LINKED_VERTICES, Links, connected_components
 from llm.tables import corpus_table, ship, stored
 from llm.word_hashes import shingle_sets
 
@@ -34,8 +34,6 @@ TREES, DEPTH = 36, 5
 VALUE_BITS = 11
 #: Regions with at most this many rows are searched one value less deep.
 SPARSE_ROWS = 16
-#: A task links at most this many classes before it passes its links on.
-LINKED_CLASSES = 500_000
 #: Bytes of text in one block of a group.
 BLOCK_BYTES = 16 << 20
 #: Two sets are near duplicates from this share of their union on, in per cent.
@@ -85,28 +83,6 @@ def _sketches(shingle_words: int):
     return run
 
 
-class _Links:
-    """Union-find over ids; passes on one edge per id that isn't its set's root."""
-
-    def __init__(self):
-        self.parent: dict[int, int] = {}
-
-    def root(self, x: int) -> int:
-        parent = self.parent
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
-
-    def add(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        self.parent[max(a, b)] = min(a, b)
-        return a != b
-
-    def edges(self) -> tuple[list[int], list[int]]:
-        ids = [x for x, up in self.parent.items() if x != up]
-        return ids, [self.root(x) for x in ids]
-
-
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (a, b) between neighbours of sorted trees, and both ends of the task's rows with their keys.
 
@@ -116,7 +92,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(a, b, key):
         return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "key": pa.array(key, pa.int64())})
 
-    links, last = _Links(), None
+    links, last = Links(), None
     for batch in batches:
         if not len(batch):
             continue
@@ -132,47 +108,59 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(ids[:-1][near].tolist(), ids[1:][near].tolist()):
             links.add(a, b)
         last = keys[-1], ids[-1]
-        if len(links.parent) > LINKED_CLASSES:
+        if len(links.parent) > LINKED_VERTICES:
             a, b = links.edges()
             yield rows(a, b, [None] * len(a))
-            links = _Links()
+            links = Links()
     if last is not None:
         a, b = links.edges()
         yield rows([*a, last[1]], [*b, None], [None] * len(a) + [last[0]])
 
 
-def linked_sets(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Links between sorted sets that keep connected what all links connect.
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, end to end."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+def linked_sets(sets: list[np.ndarray], similarity: int) -> tuple[list[int], list[int]]:
+    """Links that connect what all links between sorted, non-empty sets connect, each to the first set of its component.
 
-    A set is compared with all others unless a link to a compared one is
-    known.  Then only links between two such sets can be missing, so those
-    outside the largest component are compared as well.
+    Two similar sets share one of their rarest values: at most 100 -
+    ``similarity`` per cent of a set's values are missing in the other one, so
+    a set's rarest values, one more than those, hold a common one.  Only sets
+    that meet there are compared.  A set is compared unless a link to a
+    compared one is known.  Then only links between two such sets can be
+    missing, so those outside the largest component are compared as well.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    new = np.append(True, values[order][1:] != values[order][:-1])
-    holders = np.repeat(np.arange(n), sizes)[order]
-    starts = np.flatnonzero(new)
-    holding = np.diff(np.append(starts, len(values)))
-    code = np.empty(len(values), dtype=np.int64)
-    code[order] = np.cumsum(new) - 1
     firsts = np.cumsum(sizes) - sizes
-    links, found = _Links(), []
+    owners = np.repeat(np.arange(n), sizes)
+    _, code, holding = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(holding), dtype=np.int64)
+    rarity[np.argsort(holding, kind="stable")] = np.arange(len(holding))
+    code = rarity[code]
+    code = code[np.lexsort((code, owners))]  # of each set, the rarest values first
+    rare = _spans(firsts, sizes - -(-sizes * similarity // 100) + 1)
+    order = rare[np.argsort(code[rare], kind="stable")]
+    meeting, starts, counts = np.unique(code[order], return_index=True, return_counts=True)
+    links, marked = Links(), np.zeros(len(holding), dtype=bool)
     compared, known = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
 
     def compare(i: int) -> None:
         own = code[firsts[i] : firsts[i] + sizes[i]]
-        own = own[holding[own] > 1]
-        counts = holding[own]
-        at = np.arange(int(counts.sum())) + np.repeat(starts[own] - (np.cumsum(counts) - counts), counts)
-        common = np.bincount(holders[at], minlength=n)
-        near = 100 * common >= similarity * (sizes[i] + sizes - common)
-        near[i] = False
+        at = np.searchsorted(meeting, own[: sizes[i] - -(-sizes[i] * similarity // 100) + 1])
+        others = np.unique(owners[order[_spans(starts[at], counts[at])]])
+        marked[own] = True
+        common = np.add.reduceat(marked[code[_spans(firsts[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        marked[own] = False
+        near = others[100 * common >= similarity * (sizes[i] + sizes[others] - common)]
+        near = near[near != i]
         compared[i] = True
         known[near] = True
-        found.extend((i, j) for j in np.flatnonzero(near).tolist() if links.add(i, j))
+        for j in near.tolist():
+            links.add(i, j)
 
     for i in range(n):
         if not known[i]:
@@ -181,15 +169,15 @@ def linked_sets(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]
     largest = np.bincount(roots).argmax()
     for i in np.flatnonzero(~compared & (roots != largest)).tolist():
         compare(i)
-    return found
+    return links.edges()
 
 
 def _confirm(shingle_words: int, similarity: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         sets = list(shingle_sets(table["text"].combine_chunks(), shingle_words))
-        pairs = np.array(linked_sets(sets, similarity), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        a, b = (np.array(ends, dtype=np.int64) for ends in linked_sets(sets, similarity))
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     return run
 
@@ -252,7 +240,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, heads: DataFrame, shingle_wo
     )
     return (
         texts.withColumnRenamed("doc_id", "id")
-        .join(members, "id")
+        .join(members.hint("merge"), "id")  # the same plan for every number of members
         .select("id", "text", "root", F.inline(pairs))
         .groupBy("root", "i", "j")
         .applyInArrow(_confirm(shingle_words, similarity), "a long, b long")

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from llm import (
+    components,
     exact_dedup,
     fingerprints,
     html_text,
@@ -116,7 +117,7 @@ def test_links_connect_what_all_links_connect():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.choice(30, size=rng.integers(18, 30), replace=False)).astype(np.uint64) for _ in range(80)]
 
-    def components(links):
+    def joined(links):
         parent = list(range(len(sets)))
         for _ in sets:
             for a, b in links:
@@ -125,7 +126,7 @@ def test_links_connect_what_all_links_connect():
 
     near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
     every = [(i, j) for i in range(80) for j in range(i) if near(sets[i], sets[j])]
-    assert components(near_dedup.linked_sets(sets, 80)) == components(every)
+    assert joined(zip(*near_dedup.linked_sets(sets, 80))) == joined(every)
 
 
 def test_pseudonyms_keep_format_validity_and_equality(spark):
@@ -235,3 +236,14 @@ def test_null_and_repeated_ids_keep_each_text(spark):
     near = corpus_pipeline.drop_near_copies(spark, exact, "")
     assert near.schema == docs.schema
     assert sorted(r.text for r in near.collect()) == sorted({*texts} - {PASSAGE})
+
+
+def test_components_of_long_paths_and_stars(spark):
+    rng = np.random.default_rng(9)
+    names = rng.permutation(900).tolist()
+    paths = [(names[k], names[k + 1]) for k in range(0, 598) if k % 200 != 199]  # three paths of 200 vertices
+    stars = [(names[600], x) for x in names[601:800]] + [(x, x) for x in names[800:]]
+    edges = spark.createDataFrame(paths + stars + paths[:9], "a long, b long")
+    expected = {x: min(names[a:b]) for a, b in ((0, 200), (200, 400), (400, 599), (600, 800)) for x in names[a:b]}
+    rows = components.connected_components(edges).collect()
+    assert {r.id: r.root for r in rows} == expected and len(rows) == len(expected)
