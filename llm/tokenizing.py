@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from llm.word_hashes import groups, text_bytes
 
 #: Texts are encoded in groups of about this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 #: A worker remembers the ids of at most this many distinct pieces.
 REMEMBERED = 1_500_000
 #: Distinct pieces are encoded this many at a time, as one running text.
