@@ -52,7 +52,10 @@ def json_elements(text: Column | str) -> Column:
     single = strict_json(body)
     return (
         F.when(body.rlike(r"\A\[[ \t\r\n]*\]\z"), F.array().cast("array<variant>"))
-        .when(body.startswith("["), F.when(last == _END, F.slice(parsed, 1, F.size(parsed) - 1)))
+        .when(
+            body.startswith("["),
+            F.when(body.endswith("]") & (last == _END), F.slice(parsed, 1, F.size(parsed) - 1)),
+        )
         .when(single.isNotNull(), F.array(single))
     )
 

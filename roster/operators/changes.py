@@ -4,11 +4,9 @@ The service applies requests one at a time.  Each job here returns the
 same outcomes and the same final table for a whole batch, in ``seq``
 order, with joins and aggregations instead of a loop over requests:
 
-* registrations: greedy matching in rounds; each round accepts every
-  request that is the earliest remaining one for both its username and
-  its email (Blelloch, Fineman and Shun, SPAA 2012);
-* updates: a fixed point over email ownership intervals, since an
-  accepted change frees an email for later requests;
+* registrations and updates: who holds which username and email at what
+  moment is settled by ``conflicts.settle``, since an accepted request
+  takes or frees them for later ones;
 * deletions: the first request per existing id wins;
 * password changes: the accepted requests of a user form a chain (each
   one's old password is the previous one's new password), found by
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roster import schemas
 from roster.functions import passwords as P
+from roster.operators.conflicts import START, move, settle
 from roster.operators.ids import assign_dense_ids, next_free_id
 from roster.operators.lookups import registration_conflicts
 from roster.session import checkpoint
@@ -33,8 +32,6 @@ from roster.sources.accounts import accounts_table, scan_users, write_users
 from roster.sources.request_log import decode_bodies, log_table, requests_of
 from roster.sources.storage import scratch_path
 
-_LOW = -(2**63)
-_HIGH = 2**63 - 1
 # Requests of one account are ordered within spans of this many seqs.
 SPAN = 100_000
 
@@ -67,32 +64,10 @@ def accept_registrations(pool: DataFrame) -> DataFrame:
     """Requests ``(seq, username, email)`` accepted by the one-at-a-time rule
     when none clashes with the table: a request is accepted unless an
     earlier accepted one has its username or its email."""
-    remaining = checkpoint(pool.select("seq", "username", "email"))
-    rounds = []
-    while not remaining.isEmpty():  # each round settles at least the lowest seq
-        by_name = remaining.groupBy("username").agg(F.min("seq").alias("_first_name"))
-        by_email = remaining.groupBy("email").agg(F.min("seq").alias("_first_email"))
-        won = (
-            remaining.join(by_name, "username")
-            .join(by_email, "email")
-            .filter((F.col("seq") == F.col("_first_name")) & (F.col("seq") == F.col("_first_email")))
-            .select("seq", "username", "email")
-        )
-        # Each round's winners are materialised once; their union at the end
-        # reads the stored rounds, so its lineage stays short.
-        won = checkpoint(won)
-        rounds.append(won)
-        remaining = checkpoint(
-            remaining.join(won.select("username"), "username", "left_anti").join(
-                won.select("email"), "email", "left_anti"
-            )
-        )
-    if not rounds:
-        return pool.select("seq", "username", "email").limit(0)
-    accepted = rounds[0]
-    for won in rounds[1:]:
-        accepted = accepted.unionByName(won)
-    return accepted
+    pool = pool.select("seq", "username", "email")
+    new_account = F.concat(F.lit("+"), "seq")
+    asks = (pool.select(*move(new_account, c, F.col(c), F.lit(True), F.col(c), F.lit(False))) for c in ("username", "email"))
+    return pool.join(settle(next(asks).unionByName(next(asks))).filter("accepted"), "seq", "left_semi")
 
 
 def register_users(users: DataFrame, requests: DataFrame, *, salt: str | None = None) -> ChangeResult:
@@ -176,37 +151,13 @@ def assign_ids(users: DataFrame, requests: DataFrame) -> DataFrame:
 # Updates.
 
 
-def _email_rejections(candidates: DataFrame, users: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Seqs of candidate email changes whose email another account holds at
-    that moment, given the accepted email changes ``(seq, user_id, email)``."""
-    events = users.filter(F.col("email").isNotNull()).select(
-        F.col("id").alias("owner"), F.col("email").alias("held"), F.lit(_LOW).cast("bigint").alias("from_seq")
-    ).unionByName(
-        accepted.select(F.col("user_id").alias("owner"), F.col("email").alias("held"), F.col("seq").alias("from_seq"))
-    )
-    w = Window.partitionBy("owner").orderBy("from_seq")
-    intervals = events.withColumn("to_seq", F.coalesce(F.lead("from_seq").over(w), F.lit(_HIGH).cast("bigint")))
-    hit = candidates.join(
-        intervals,
-        (F.col("email") == F.col("held"))
-        & (F.col("owner") != F.col("user_id"))
-        & (F.col("from_seq") < F.col("seq"))
-        & (F.col("seq") < F.col("to_seq")),
-        "left_semi",
-    )
-    return hit.select("seq")
-
-
 def update_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     """Apply decoded updates (``seq``, ``user_id``, ``valid``, ``has_username``,
     ``username``, ``has_email``, ``email``) in ``seq`` order.
 
     Outcomes: 400 malformed; 404 unknown id; 500 when a supplied field is
     null; 400 when another account holds the email at that moment; else
-    200 and the supplied fields are set.  Email decisions are iterated to
-    a fixed point: each pass rebuilds who holds which email between
-    accepted changes; a decision depends only on earlier ones, so the
-    accepted set stops changing at the serial answer.
+    200 and the supplied fields are set.
     """
     req = requests.join(_existing_ids(users), F.col("user_id") == F.col("_acct"), "left").withColumn(
         "_exists", F.col("_acct").isNotNull()
@@ -221,20 +172,15 @@ def update_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     )
 
     # Only an account whose stored email is asked for can stand in the way.
-    holders = checkpoint(users.select("id", "email").join(candidates.select("email"), "email", "left_semi"))
-    accepted = candidates.limit(0)
-    while True:
-        rejected = _email_rejections(candidates, holders, accepted)
-        new_accepted = checkpoint(candidates.join(rejected, "seq", "left_anti"))
-        same = new_accepted.count() == accepted.count() and new_accepted.join(
-            accepted, "seq", "left_anti"
-        ).isEmpty()
-        accepted = new_accepted
-        if same:
-            break
-
-    rejected_seq = candidates.join(accepted, "seq", "left_anti").select("seq").withColumn("_in_use", F.lit(True))
-    judged = req.join(rejected_seq, "seq", "left")
+    holders = users.select("id", "email").join(candidates.select("email"), "email", "left_semi")
+    held = holders.select(F.lit(START).alias("seq"), "id", "email")
+    none, yes, no = F.lit(None).cast("string"), F.lit(True), F.lit(False)
+    moves = held.select(*move(F.col("id"), "email", none, yes, F.col("email"), yes)).unionByName(
+        candidates.select(*move(F.col("user_id"), "email", F.col("email"), yes, F.col("email"), no))
+    )
+    refused = settle(moves).filter("NOT accepted")
+
+    judged = req.join(refused.select("seq", F.lit(True).alias("_in_use")), "seq", "left")
     status = (
         F.when(~F.col("valid"), F.lit(400))
         .when(~F.col("_exists"), F.lit(404))
@@ -308,7 +254,7 @@ def _chain_members(starts: DataFrame, links: DataFrame) -> DataFrame:
     raise RuntimeError("password chains longer than 2**64")
 
 
-def _latest_before(rows: DataFrame, key: str, order: str, value: F.Column, out: str) -> DataFrame:
+def latest_before(rows: DataFrame, key: str, order: str, value: F.Column, out: str) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among earlier rows of the same key.
 
     Rows are cut into spans of ``order`` first and each span is summed up in
@@ -365,7 +311,7 @@ def change_passwords(users: DataFrame, requests: DataFrame, *, salt: str | None
     accepted = _chain_members(starts, links).withColumn("_accepted", F.lit(True))
 
     judged = req.join(accepted, "seq", "left").withColumn("_accepted", F.coalesce(F.col("_accepted"), F.lit(False)))
-    judged = _latest_before(judged, "user_id", "seq", F.when(F.col("_accepted"), F.col("new_password")), "_current")
+    judged = latest_before(judged, "user_id", "seq", F.when(F.col("_accepted"), F.col("new_password")), "_current")
     matched = F.when(F.col("_current").isNull(), F.col("_stored_ok")).otherwise(
         F.col("old_password") == F.col("_current")
     )

@@ -67,6 +67,11 @@ def verify_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     df = df.withColumn(
         "_ok", F.when(reach_hash, P.password_matches(F.col("stored"), F.col("password"))).otherwise(F.lit(False))
     )
+    return login_outcome(df)
+
+
+def login_outcome(df: DataFrame) -> DataFrame:
+    """Outcomes of decoded logins with their account ``acct_id`` and whether the password is right (``_ok``)."""
     ok = F.col("_ok")
     status = (
         F.when(~F.col("valid"), F.lit(400))

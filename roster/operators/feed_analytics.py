@@ -375,27 +375,27 @@ def distinct_removed_products_approx(store: DataFrame, rsd: float = DISTINCT_RSD
     )
 
 
-def feed_reconciliation(store: DataFrame, responses: DataFrame) -> DataFrame:
-    """Records the service holds per feed and day against records the
-    chosen landed answers carry for that day (by removedAt at UTC+6).
+def landed_by_day(responses: DataFrame) -> DataFrame:
+    """``(feed, day, value)``: the records of a day (by removedAt at UTC+6) in
+    the answer chosen for that day.
 
-    Each chosen answer's body is exploded once; its records are counted
-    per service day and then matched to the days the answer was chosen
-    for, so a 35-day answer is not re-read per day.
+    Each chosen answer's body is exploded once and its records are then
+    matched to the days the answer was chosen for, so a 35-day answer is
+    not re-read per day.
     """
-    served = store.groupBy("feed", F.col("removed_on").alias("day")).agg(F.count(F.lit(1)).alias("served"))
     choices = latest_feed_slices(responses).select("feed", "day", "response_id")
     chosen_ids = choices.select("response_id").distinct()
-    recs = payload_records(responses.join(chosen_ids, "response_id", "left_semi"))
-    per_day = (
-        recs.select(
-            "response_id", "feed", day_at_offset(R.removed_at(F.col("value")), SERVICE_OFFSET_HOURS).alias("day")
-        )
-        .filter(F.col("day").isNotNull())
-        .groupBy("response_id", "feed", "day")
-        .agg(F.count(F.lit(1)).alias("landed"))
+    recs = payload_records(responses.join(chosen_ids, "response_id", "left_semi")).select(
+        "response_id", "feed", day_at_offset(R.removed_at(F.col("value")), SERVICE_OFFSET_HOURS).alias("day"), "value"
     )
-    landed = choices.join(per_day, ["response_id", "feed", "day"]).select("feed", "day", "landed")
+    return recs.join(choices, ["response_id", "feed", "day"]).select("feed", "day", "value")
+
+
+def feed_reconciliation(store: DataFrame, responses: DataFrame) -> DataFrame:
+    """Records the service holds per feed and day against records the
+    chosen landed answers carry for that day."""
+    served = store.groupBy("feed", F.col("removed_on").alias("day")).agg(F.count(F.lit(1)).alias("served"))
+    landed = landed_by_day(responses).groupBy("feed", "day").agg(F.count(F.lit(1)).alias("landed"))
     out = served.join(landed, ["feed", "day"], "full_outer").select(
         "feed",
         "day",

@@ -131,3 +131,30 @@ def feed_removal_reasons_daily_job(spark: SparkSession, tables_dir: str) -> Data
 
 def relisted_under_new_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relisted_under_new_id(_all_records(spark, tables_dir))
+
+
+def seller_removal_notices(store: DataFrame) -> DataFrame:
+    """Per seller and day, the products that need a warranty card and those that need a larger image.
+
+    Records count when they have a productId and an integer sellerId.  The
+    lists are the notice itself, so their size is that of a seller's day.
+    """
+    value = F.col("value")
+    seller = J.member(value, "sellerId")
+    records = store_records(store.filter(F.col("feed").isin(*R.FEEDS))).filter(J.is_json_object("value")).select(
+        F.when(J.json_kind(seller) == "number", J.json_integer(seller)).alias("seller_id"),
+        F.col("removed_on").alias("day"),
+        "feed",
+        R.product_id(value).alias("product_id"),
+    )
+    products = lambda feed: F.sort_array(F.collect_set(F.when(F.col("feed") == feed, F.col("product_id"))))
+    card, image = R.FEEDS
+    return (
+        records.filter("seller_id IS NOT NULL AND product_id IS NOT NULL")
+        .groupBy("seller_id", "day")
+        .agg(products(card).alias("need_card"), products(image).alias("need_image"))
+    )
+
+
+def seller_removal_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seller_removal_notices(feed_store_table(spark, tables_dir))

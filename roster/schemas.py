@@ -66,3 +66,4 @@ MSG_UPDATED = "User updated successfully!"
 MSG_DELETED = "User deleted successfully!"
 MSG_BAD_OLD_PASSWORD = "Old password is incorrect"
 MSG_PASSWORD_CHANGED = "Password changed successfully!"
+MSG_LOGGED_OUT = "Logged out successfully!"

@@ -1,6 +1,6 @@
 """Session helpers shared by the jobs.
 
-Iterative jobs cut their lineage with reliable checkpoints.  The folder
+Iterative jobs cut their lineage with written tables.  The folder
 comes from ``spark.checkpoint.dir``; only a local session without one
 gets a fresh private folder, since a machine-local folder is useless to
 a cluster.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to a new folder of the shared checkpoint folder and read it back.
+
+    Unlike ``DataFrame.checkpoint`` this computes ``df`` only once, and later
+    plans start from the real size of the files.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/roster-tables/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:

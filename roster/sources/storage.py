@@ -40,19 +40,23 @@ def holds_table(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def list_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed ``snapshot=N`` folders under ``root``, ascending."""
+def _snapshot_folders(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """Number of each ``snapshot=N`` folder under ``root``, and whether its write was finished."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
-    numbers = []
+    found = []
     for status in fs.listStatus(jpath):
         m = _SNAPSHOT_RE.match(status.getPath().getName())
         if m and status.isDirectory():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                numbers.append(int(m.group(1)))
-    return sorted(numbers)
+            found.append((int(m.group(1)), bool(fs.exists(marker))))
+    return found
+
+
+def list_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed ``snapshot=N`` folders under ``root``, ascending."""
+    return sorted(number for number, finished in _snapshot_folders(spark, root) if finished)
 
 
 def snapshot_path(root: str, number: int) -> str:
@@ -65,8 +69,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def next_snapshot(spark: SparkSession, root: str) -> str:
-    numbers = list_snapshots(spark, root)
-    return snapshot_path(root, (numbers[-1] + 1) if numbers else 1)
+    """The next unused number; that of a write which never finished is not used again."""
+    return snapshot_path(root, max((number for number, _ in _snapshot_folders(spark, root)), default=0) + 1)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -1,22 +1,18 @@
 """Keep the account table current under a stream of change requests.
 
 The request log is read as a stream, repeats are dropped by ``seq``
-(keyed state in the checkpoint), and every micro-batch is applied with
-the batch change jobs: registrations, then updates, then password
-changes, then deletions, each in ``seq`` order.  Requests of other
-operations do not change the table and are left to the report jobs.
+(keyed state in the checkpoint), and every micro-batch is answered in
+``seq`` order as the service would have (``operators.replay``).  So the
+table does not depend on how requests are grouped into micro-batches, as
+long as they arrive in order.  Requests of other operations do not change
+the table and are left to the report jobs.
 
 Micro-batch ``n`` reads the newest snapshot numbered ``n`` or less (the
 starting table before any) and writes snapshot ``n + 1`` plus its
 outcomes in partition ``batch_id=n``; a batch left with no change
 requests after de-duplication writes nothing.  A replayed batch reads the same immutable input and
 overwrites only what it wrote before, so a restart neither loses nor
-applies a request twice.  Each step is checkpointed, so the random salts
-of new hashes are drawn once.
-
-Grouping by operation is the one difference from applying requests
-strictly one at a time: within a micro-batch a deletion and a
-re-registration of the same email see each other only in that order.
+applies a request twice.
 """
 
 from __future__ import annotations
@@ -26,37 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roster import schemas
-from roster.operators import changes as C
+from roster.operators.ids import next_free_id
+from roster.operators.replay import replay
 from roster.session import checkpoint
 from roster.sources.accounts import scan_users
-from roster.sources.request_log import decode_bodies
-from roster.sources.storage import latest_snapshot, list_snapshots, snapshot_path
+from roster.sources.storage import latest_snapshot, list_snapshots, path_exists, snapshot_path
 from roster.streaming.request_streams import drop_repeats, run_to_end
 
 CHANGE_OPS = ("register", "update", "change_password", "delete")
 
 
-def apply_changes(users: DataFrame, requests: DataFrame) -> C.ChangeResult:
-    """Apply one batch of de-duplicated requests of every change operation."""
-    outcomes = []
-    steps = (
-        ("register", ("username", "email", "password"), C.register_users),
-        ("update", ("username", "email"), C.update_users),
-        ("change_password", ("old_password", "new_password"), C.change_passwords),
-    )
-    for op, keys, job in steps:
-        reqs = decode_bodies(requests.filter(F.col("op") == op), keys)
-        result = job(users, reqs)
-        users = checkpoint(result.users)
-        outcomes.append(checkpoint(result.outcomes))
-    deletes = requests.filter(F.col("op") == "delete").select("seq", "user_id", "received_at")
-    result = C.delete_users(users, deletes)
-    users = checkpoint(result.users)
-    outcomes.append(result.outcomes)
-    out = outcomes[0]
-    for o in outcomes[1:]:
-        out = out.unionByName(o)
-    return C.ChangeResult(out, users)
+def _first_new_id(spark: SparkSession, root: str, users: DataFrame, batch_id: int) -> int:
+    """The id after every one that an account ever had, those deleted since included."""
+    first_id = next_free_id(users)
+    if path_exists(spark, f"{root.rstrip('/')}/outcomes"):
+        earlier = stream_outcomes(spark, root).filter((F.col("batch_id") < batch_id) & (F.col("status") == 200))
+        first_id = max(first_id, (earlier.agg(F.max("user_id")).first()[0] or 0) + 1)
+    return first_id
 
 
 def apply_request_stream(stream: DataFrame, start_path: str, root: str, checkpoint_dir: str, *, trigger=None):
@@ -66,7 +48,7 @@ def apply_request_stream(stream: DataFrame, start_path: str, root: str, checkpoi
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Materialised once: the four operations each read the batch.
+        # Written once: several steps read the batch.
         batch = checkpoint(batch)
         if batch.isEmpty():
             return
@@ -74,7 +56,8 @@ def apply_request_stream(stream: DataFrame, start_path: str, root: str, checkpoi
         # batch finds the same one, since it writes only batch_id + 1.
         earlier = [n for n in list_snapshots(spark, root) if n <= batch_id]
         source = snapshot_path(root, earlier[-1]) if earlier else start_path
-        result = apply_changes(scan_users(spark, source), batch)
+        users = scan_users(spark, source)
+        result = replay(users, batch, _first_new_id(spark, root, users, batch_id))
         (
             result.users.select(*[f.name for f in schemas.ACCOUNTS.fields])
             .sortWithinPartitions("id")
@@ -82,7 +65,8 @@ def apply_request_stream(stream: DataFrame, start_path: str, root: str, checkpoi
             .parquet(snapshot_path(root, batch_id + 1))
         )
         (
-            result.outcomes.withColumn("batch_id", F.lit(batch_id))
+            result.answers.drop("op")
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")

@@ -52,11 +52,11 @@ def matches(stored, password):
     return digest == parts[2]
 
 
-def register(users, requests):
+def register(users, requests, next_id=None):
     """users: {id: (username, email, password)}; requests: [(seq, body)] in any order."""
     names = {u[0] for u in users.values()}
     emails = {u[1] for u in users.values()}
-    next_id = max(users, default=0) + 1
+    next_id = next_id or max(users, default=0) + 1
     out = {}
     for seq, body in sorted(requests):
         d = decode(body)
@@ -172,8 +172,34 @@ def login(users, requests):
         if p is None:
             out[seq] = (*INVALID, None)
             continue
-        if not matches(users[uid][2], p):
+        stored = users[uid][2]
+        if not (stored[1] == p if isinstance(stored, tuple) else matches(stored, p)):
             out[seq] = (401, "Invalid email or password", None)
             continue
         out[seq] = (200, "Logged in successfully!", uid)
     return out
+
+
+def replay(users, log):
+    """Answers {seq: (status, message, user_id)} to a whole log [(seq, op, user_id, body)], one at a time."""
+    out, next_id = {}, max(users, default=0) + 1
+    for seq, op, uid, body in sorted(set(log), key=lambda r: r[0]):
+        if op == "register":
+            out |= register(users, [(seq, body)], next_id)
+            if out[seq][0] == 200:
+                name, email, password = users[next_id]
+                users[next_id] = (name, email, ("plain", password))
+                next_id += 1
+        elif op == "login":
+            out |= login(users, [(seq, body)])
+        elif op == "update":
+            out |= update(users, [(seq, uid, body)])
+        elif op == "change_password":
+            out |= change_password(users, [(seq, uid, body)])
+        elif op == "delete":
+            out |= delete(users, [(seq, uid)])
+        elif op == "get":
+            out[seq] = (200, None, uid) if uid in users else (*NOT_FOUND, uid)
+        else:
+            out[seq] = (200, "Logged out successfully!" if op == "logout" else None, None)
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -153,3 +154,13 @@ FOLDER_JOBS = [
 @pytest.mark.parametrize("name,job,json_columns", FOLDER_JOBS)
 def test_folder_jobs_match_sql(spark, tables, name, job, json_columns):
     assert_same(job(spark, tables), tables, sql.load(name), json_columns=json_columns)
+
+
+@pytest.mark.parametrize("upsert", ["history", "slices"])
+def test_merges_go_on_after_a_write_that_never_finished(spark, scratch_dir, upsert):
+    # a made-up answer, merged before and after another run has left an unfinished folder
+    answer = _responses(spark, [(1, "f", D(2024, 12, 1), D(2024, 12, 1), 200, 1, T(2024, 12, 2, 7), '[{"productId": 1, "removedAt": 1733011200000}]', None)])
+    merge = {"history": lambda: FA.removal_history_upsert(answer, scratch_dir), "slices": lambda: FA.upsert_latest_slices(FA.latest_feed_slices(answer), scratch_dir)}[upsert]
+    assert merge().count() == 1
+    os.makedirs(os.path.join(scratch_dir, "snapshot=000002", "_temporary"))
+    assert merge().count() == 1 and sorted(os.listdir(scratch_dir))[-1] == "snapshot=000003"

@@ -20,6 +20,9 @@ CASES = [
     ("[1,2]", "[1,2]", ["1", "2"]),
     (" [ ] \n", "[]", []),
     ("[1,2", None, None),
+    ("[1,23", None, None),
+    ('[{"a":1},', None, None),
+    ('[{"a":1}x', None, None),
     ("['a']", None, None),
     ('[{"a":1,"a":2}]', None, None),
     ("", None, None),
