@@ -95,7 +95,7 @@ def _write_batches(path: str):
     return write
 
 
-def _start_updates(counts: DataFrame, path: str, checkpoint: str, trigger=None):
+def start_updates(counts: DataFrame, path: str, checkpoint: str, trigger=None):
     return (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -122,7 +122,7 @@ def login_outcomes_hourly(
     users: DataFrame, stream: DataFrame, path: str, checkpoint: str, *, repeat_horizon: str | None = None, trigger=None
 ):
     """Keep per-hour login counts current at ``path``; returns the query."""
-    return _start_updates(hourly_login_counts(users, stream, repeat_horizon), path, checkpoint, trigger)
+    return start_updates(hourly_login_counts(users, stream, repeat_horizon), path, checkpoint, trigger)
 
 
 def burst_counts(users: DataFrame, stream: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def failed_login_bursts(
     users: DataFrame, stream: DataFrame, path: str, checkpoint: str, *, repeat_horizon: str | None = None, trigger=None
 ):
     """Keep the failed-login bursts current at ``path``; returns the query."""
-    return _start_updates(burst_counts(users, stream, repeat_horizon), path, checkpoint, trigger)
+    return start_updates(burst_counts(users, stream, repeat_horizon), path, checkpoint, trigger)
 
 
 HOURLY_SCHEMA = "hour timestamp, attempts bigint, succeeded bigint, failed bigint, batch_id bigint"
