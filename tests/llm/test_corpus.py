@@ -99,12 +99,16 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, scratch_dir):
 
 
 def test_exact_copies_within_and_across_batches(spark, docs):
-    index = exact_dedup.new_index(spark)
-    first = {r.doc_id: r for r in exact_dedup.deduplicate(docs, index).collect()}
+    index = exact_dedup.DigestIndex(spark, "known_texts", buckets=4)
+    first = {r.doc_id: r for r in exact_dedup.deduplicate(docs, index, "first").collect()}
     assert [i for i in first if not first[i].kept] == [i for i in first if i in (0, 5)]
     assert (first[0].keep_id, first[5].keep_id, first[5].group_size) == (1, 6, 2)
     assert first[3].text_sha256 == hashlib.sha256(b"one").hexdigest()
-    assert exact_dedup.deduplicate(docs, index).filter("kept").count() == 0
+    again = exact_dedup.deduplicate(docs, index, "first")
+    assert {r.doc_id: r for r in again.collect()} == first and index.rows().count() == len(set(t or "" for t in TEXTS))
+    assert exact_dedup.deduplicate(docs, index, "second").filter("kept").count() == 0
+    tables = spark.catalog.listTables()
+    assert exact_dedup.deduplicate_alone(docs).filter("kept").count() == index.rows().count() and spark.catalog.listTables() == tables
 
 
 def test_near_copies_link_and_empty_texts_do_not(docs, nothing):
