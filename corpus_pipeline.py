@@ -38,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep one document of each text, also where doc_ids are null or repeated; null and empty texts are one text."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     rows = docs.select(F.struct("doc_id", digest.alias("text_sha256")).alias("key"), F.struct("*").alias("row"))
-    decisions = exact_dedup.deduplicate(docs, exact_dedup.new_index(spark))
+    decisions = exact_dedup.deduplicate_alone(docs)
     return _keep(rows, decisions.filter("kept").select(F.struct("doc_id", "text_sha256").alias("key")))
 
 
