@@ -30,7 +30,8 @@ from llm.tables import corpus_table, ship, stored
 _OPAQUE = "script|style|template|noscript|svg|iframe|textarea|select|button|title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)"
-    rf"|<({_OPAQUE})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    rf"|<({_OPAQUE})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -45,7 +46,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements beside the article, and words in class, id or role that mark such.
 _ASIDE = frozenset("aside dialog footer form head menu nav".split())
 _ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
+    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)(?<!elementor-)(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|"
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
@@ -54,21 +55,38 @@ _ARTICLE = re.compile(r">(?:article|main)(?![^.>])")
 REPEATED_PAGES = 3
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """class, id and role of a tag, in lower case."""
+    return {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(tag)}
+
+
+def _names(tag: str) -> str:
+    return " ".join(_attributes(tag).values())
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
-    """(container path, text, characters in links) of each block, in page order, without what lies beside the article."""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, beside the article
+    """(container path, text, characters in links) of each block, in page order, without what lies beside the article.
+
+    A form or a container with a telling name lies beside the article, unless
+    it holds the page's main heading or main element and most of its text.
+    """
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, numbers of containers beside the article
     parts: list[str] = []
     in_link = linked = 0
+    doubtful: dict[int, int] = {}  # containers that are beside by name, with the characters they hold
+    central: set[int] = set()  # those that hold the main heading or main element
+    marked = False  # the block itself is named as an advertisement or the like
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, marked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, linked))
+            if text and not marked:
+                _, path, beside = stack[-1] if stack else ("", "", ())
+                blocks.append((path, text, linked, beside))
             parts.clear()
-        linked = 0
+        linked, marked = 0, False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -91,6 +109,10 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         if tag not in _BLOCKS and tag not in _ASIDE:
             continue
         end_block()
+        if tag in ("h1", "main") and not closing and stack:
+            central.update(stack[-1][2])
+        if tag == "p" and not closing:
+            marked = bool(_ASIDE_NAMES.search(_names(token[4])))
         if tag in _VOID or tag not in _CONTAINERS and tag not in _ASIDE:
             continue
         if closing:
@@ -98,17 +120,26 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
             if depth is not None:
                 del stack[depth:]
             continue
-        names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(token[4])}
-        path, beside = stack[-1][1:] if stack else ("", False)
+        names = _attributes(token[4])
+        path, beside = stack[-1][1:] if stack else ("", ())
         in_article = any(up == "article" for up, _, _ in stack)
-        beside = beside or tag in _ASIDE or (tag == "header" and not in_article)
-        beside = beside or (tag not in ("body", "article", "main") and bool(_ASIDE_NAMES.search(" ".join(names.values()))))
+        if tag in _ASIDE - {"form"} or (tag == "header" and not in_article):
+            beside = (*beside, -1)
+        elif tag == "form" or (tag not in ("body", "article", "main") and _ASIDE_NAMES.search(_names(token[4]))):
+            beside = (*beside, len(doubtful))
+            doubtful[len(doubtful)] = 0
         name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "").replace(">", "")).split())])
         stack.append((tag, f"{path}>{name}", beside))
     if at < len(html):
         add(html[at:])
     end_block()
-    return blocks
+    for _, text, _, beside in blocks if central else ():
+        for container in beside:
+            if container >= 0:
+                doubtful[container] += len(text)
+    half = sum(len(text) for _, text, _, _ in blocks) / 2
+    around = {container for container in central if container >= 0 and doubtful[container] > half}
+    return [(path, text, links) for path, text, links, beside in blocks if around.issuperset(beside)]
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
