@@ -48,7 +48,7 @@ CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
 ISO_DATE = r"\d{4}-\d\d-\d\d(?!\d)"
 SLASH_DATE = r"\d\d/\d\d/\d{4}(?!\d)"
 DOT_DATE = r"\d\d\.\d\d\.\d{4}(?!\d)"
-TOKEN = r"""(?<=(?i:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9]{16,80}(?=["'])"""
+TOKEN = r"""(?<=(?i:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9]{16,}(?=["'])"""
 #: A value starts where no letter, digit or sign that could belong to it comes before.
 ANY = rf"(?<![A-Za-z0-9._%+-])(?:{'|'.join([EMAIL, IPV4, ISO_DATE, DOT_DATE, SLASH_DATE, SSN, PHONE, WORLD_PHONE, CARD, TOKEN])})"
 
@@ -116,6 +116,15 @@ def _date(value: str, pattern: str, key: str) -> str:
     return f"if(coalesce({day} between 0 and {a * b - 1}, false), {moved}, {value})"
 
 
+def _security_number(value: str, key: str) -> str:
+    """SQL: a social security number permuted among all valid ones: areas 001 to 899 but 666, no part all zeros."""
+    area, group, serial = (f"cast(substring({value}, {at}, {n}) as bigint)" for at, n in ((1, 3), (5, 2), (8, 4)))
+    number = f"(({area} - if({area} > 666, 2, 1)) * 99 + {group} - 1) * 9999 + {serial} - 1"
+    new_area = "n div 989901 + if(n div 989901 >= 665, 2, 1)"
+    parts = f"lpad({new_area}, 3, '0'), lpad(n div 9999 % 99 + 1, 2, '0'), lpad(n % 9999 + 1, 4, '0')"
+    return f"transform(array({_permute_number(number, 898 * 99, 9999, key)}), n -> concat_ws('-', {parts}))[0]"
+
+
 def _pseudonym(key: str) -> str:
     """SQL: the pseudonym of a found value ``v``, or ``v`` itself if it isn't valid."""
 
@@ -145,7 +154,7 @@ def _pseudonym(key: str) -> str:
         WHEN {like(ISO_DATE)} THEN {_date('v', 'yyyy-MM-dd', key)}
         WHEN {like(DOT_DATE)} THEN {_date('v', 'dd.MM.yyyy', key)}
         WHEN {like(SLASH_DATE)} THEN {_date('v', 'MM/dd/yyyy', key)}
-        WHEN {like(SSN)} THEN {_in_format('v', _permute_characters(digits, DIGITS, key + ':ssn'), '[0-9]')}
+        WHEN {like(SSN)} THEN {_security_number('v', key + ':ssn')}
         WHEN {like(PHONE)} THEN {phone('[+][0-9]+')}
         WHEN {like(WORLD_PHONE)} THEN {phone(COUNTRY)}
         WHEN {like(CARD)} THEN if({_luhn_sum(digits, 0)} % 10 = 0, {_in_format('v', payload, '[0-9]')}, v)
@@ -156,6 +165,7 @@ def _pseudonym(key: str) -> str:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in the column ``text``; all other columns and rows stay.
 
+    Repeated rows get equal texts, and an empty table stays empty.
     Numbers that fail their check (a card's Luhn digit, a calendar date, an
     address byte over 255) stay as they are, as does a null or empty text.
     ``key`` must consist of letters and digits.  Keep it as secret as the
