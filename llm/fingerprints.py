@@ -60,20 +60,24 @@ def with_following(docs: DataFrame, slices: int) -> DataFrame:
 
     Ids are cut into ``slices`` ranges.  Each range also gets the first
     document of the next one as its guest; the last range gets the very first.
+    Rows without an id come before all others, and rows that share one follow
+    each other in the order of their texts.
     """
     shares = [k / slices for k in range(1, slices)]
     bounds = sorted(set(docs.approxQuantile("doc_id", shares, 0.1 / slices))) if shares else []
-    at = F.size(F.filter(F.array(*(F.lit(int(b)) for b in bounds)).cast("array<long>"), lambda b: b < F.col("doc_id")))
-    cut = docs.select(at.alias("slice"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    firsts = sorted(cut.groupBy("slice").agg(F.min("doc_id")).collect())
+    place = F.coalesce("doc_id", F.lit(-(2**63)))
+    at = F.size(F.filter(F.array(*(F.lit(int(b)) for b in bounds)).cast("array<long>"), lambda b: b < place))
+    cut = docs.select(at.alias("slice"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
+    firsts = sorted(cut.groupBy("slice").agg(F.min("place")).collect())
     if not firsts:
         return cut.select("slice", F.lit(False).alias("guest"), "doc_id", "text")
     hosts = [(firsts[k][1], firsts[k - 1][0]) for k in range(len(firsts))]
-    guests = cut.join(F.broadcast(docs.sparkSession.createDataFrame(hosts, "doc_id long, host int")), "doc_id")
+    guests = cut.join(F.broadcast(docs.sparkSession.createDataFrame(hosts, "place long, host int")), "place")
+    guests = guests.groupBy("host", "place").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
     rows = cut.select("slice", F.lit(False).alias("guest"), "doc_id", "text").union(
         guests.select("host", F.lit(True), "doc_id", "text")
     )
-    return rows.repartitionById(slices, "slice").sortWithinPartitions("slice", "guest", "doc_id")
+    return rows.repartitionById(slices, "slice").sortWithinPartitions("slice", "guest", "doc_id", "text")
 
 
 _RESULT = (

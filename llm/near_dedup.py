@@ -189,8 +189,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     over links) and kept (doc_id = component_id), one row per input row.
     Words are runs without ASCII white space, A-Z folded to a-z.  A text with
     fewer words than a shingle is one shingle; a null text or one without
-    words has none, is linked with nothing and stays.  Columns of ``docs``
-    other than doc_id and text are ignored.
+    words has none, is linked with nothing and stays.  A row without a doc_id
+    joins the component of rows with an equal text; if all of these lack one,
+    it is linked with nothing and stays.  Rows repeated whole carry the same
+    answer.  Columns of ``docs`` other than doc_id and text are ignored.
     """
     ship(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -210,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component_id", "doc_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
     )
 
 

@@ -102,12 +102,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty.  A text repeated whole is removed whole,
     but for its first occurrence.  Rows that repeat a doc_id count as one
-    document, whose spans are removed from each.  Columns of ``docs`` other
+    document, whose spans are removed from each; rows without a doc_id are
+    left whole.  Columns of ``docs`` other
     than doc_id and text are ignored.
     """
     ship(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    runs = texts.mapInArrow(_find_runs, "run long, doc_id long, at long, till long")
+    runs = texts.filter("doc_id IS NOT NULL").mapInArrow(_find_runs, "run long, doc_id long, at long, till long")
     repeats = (
         runs.groupBy("run")
         .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "at")).alias("first"))
