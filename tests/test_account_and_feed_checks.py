@@ -60,7 +60,7 @@ def test_latest_value_is_carried_over_spans(spark, monkeypatch):
     monkeypatch.setattr(changes, "SPAN", 3)
     rows = [(1, seq, f"v{seq}" if seq in (2, 7) else None) for seq in range(12)] + [(None, 20, "n")]
     df = spark.createDataFrame(rows, "user_id bigint, seq bigint, v string")
-    got = {r.seq: r.out for r in changes._latest_before(df, "user_id", "seq", df.v, "out").collect()}
+    got = {r.seq: r.out for r in changes.latest_before(df, "user_id", "seq", df.v, "out").collect()}
     assert got == {seq: None if seq <= 2 else "v2" if seq <= 7 else "v7" for seq in range(12)} | {20: None}
 
 
