@@ -100,10 +100,12 @@ class PieceMemory:
         if len(self._pieces) > REMEMBERED:
             self._forget()
         known = pc.index_in(coded.dictionary, value_set=self._pieces)
+        places = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         if known.null_count:
-            self._learn(coded.dictionary.filter(known.is_null()))
-            known = pc.index_in(coded.dictionary, value_set=self._pieces)
-        codes = known.to_numpy()[coded.indices.to_numpy()]
+            new, before = coded.dictionary.filter(known.is_null()), len(self._pieces)
+            self._learn(new)
+            places[places < 0] = pc.index_in(new, value_set=self._pieces[before:]).to_numpy() + before
+        codes = places[coded.indices.to_numpy()]
         firsts = np.cumsum(self._lengths) - self._lengths
         counts = self._lengths[codes]
         before = np.concatenate([[0], np.cumsum(counts)])
