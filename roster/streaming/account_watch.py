@@ -125,15 +125,15 @@ def _followed(steps: DataFrame, key: str, watch: type[Watch]) -> DataFrame:
 
     def run(of: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         follow = watch(state.get[0] if state.exists else None)
-        rows = pd.concat(frames).sort_values("seq", kind="stable").astype(object)
-        for row in rows.where(rows.notna(), None).itertuples():
+        rows = [row for frame in frames for row in frame.itertuples(index=False)]
+        for row in sorted(rows, key=lambda row: row.seq):
             if follow.state["seq"] is None or row.seq > follow.state["seq"]:
                 follow.state["seq"] = row.seq
                 follow.take(row)
         state.update((json.dumps(follow.state),))
-        found = pd.DataFrame(follow.findings.values(), columns=names, dtype="int64")
-        found.insert(0, key, of[0])
-        yield found
+        if follow.findings:
+            found = [(*of, *finding) for finding in follow.findings.values()]
+            yield pd.DataFrame(found, columns=[key, *names])
 
     ship_package(steps.sparkSession)
     schema = f"{key} {dict(steps.dtypes)[key]}, {watch.columns}"
