@@ -5,7 +5,8 @@ dates and labelled access tokens are found, validated and replaced by other
 values of the same format.  A keyed Feistel network permutes each format's
 values, so equal values get equal pseudonyms in every document, different
 values different ones, and nobody without the key can tell which belong
-together with the originals.
+together with the originals.  The key itself is data: a plan, and so a log
+of it, names only the column that holds it.
 
 Everything is built from SQL expressions.  Values are permuted in two ways:
 characters of an alphabet (digits, hexadecimal digits, letters and digits),
@@ -58,18 +59,19 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _hash_number(salt: str, part: str) -> str:
-    """SQL: a non-negative 48-bit number from a hash of ``part``."""
-    return f"cast(conv(substring(sha2(concat({salt}, {part}), 256), 1, 12), 16, 10) as bigint)"
+def _hash_number(*parts: str) -> str:
+    """SQL: a non-negative 48-bit number from a hash of ``parts``."""
+    return f"cast(conv(substring(sha2(concat({', '.join(parts)}), 256), 1, 12), 16, 10) as bigint)"
 
 
 def _permute_characters(text: str, alphabet: str, key: str) -> str:
     """SQL: ``text``, made of characters of ``alphabet``, permuted among all such texts of its length.
 
     Each character takes its own three hexadecimal digits of a 512-bit hash, and every 42 characters take a new hash.
+    ``key`` is a list of SQL texts, separated by commas.
     """
     size = len(alphabet)
-    hashed = f"sha2(concat('{key}:', k, if(i > 42, concat(':', (i - 1) div 42), ''), ':', s.b), 512)"
+    hashed = f"sha2(concat({key}, ':', k, if(i > 42, concat(':', (i - 1) div 42), ''), ':', s.b), 512)"
     shift = f"cast(conv(substring({hashed}, 3 * ((i - 1) % 42) + 1, 3), 16, 10) as int)"
     moved = f"substring('{alphabet}', 1 + (instr('{alphabet}', c) - 1 + {shift}) % {size}, 1)"
     added = f"if(s.a = '', '', array_join(zip_with(split(s.a, ''), sequence(1, length(s.a)), (c, i) -> {moved}), ''))"
@@ -83,8 +85,8 @@ def _permute_characters(text: str, alphabet: str, key: str) -> str:
 
 def _permute_number(number: str, a: int, b: int, key: str) -> str:
     """SQL: ``number``, below a * b, permuted among all such numbers."""
-    x = f"(s.x + {_hash_number(f"'{key}:x:'", "concat(k, ':', s.y)")}) % {a}"
-    y = f"(s.y + {_hash_number(f"'{key}:y:'", "concat(k, ':', s.x)")}) % {b}"
+    x = f"(s.x + {_hash_number(key, "':x:', k, ':', s.y")}) % {a}"
+    y = f"(s.y + {_hash_number(key, "':y:', k, ':', s.x")}) % {b}"
     step = f"if(k % 2 = 0, named_struct('x', {x}, 'y', s.y), named_struct('x', s.x, 'y', {y}))"
     return (
         f"aggregate(sequence(1, {ROUNDS}), named_struct('x', cast({number} as bigint) div {b}, "
@@ -128,33 +130,36 @@ def _security_number(value: str, key: str) -> str:
 def _pseudonym(key: str) -> str:
     """SQL: the pseudonym of a found value ``v``, or ``v`` itself if it isn't valid."""
 
+    def part(use: str) -> str:
+        return f"{key}, ':{use}'"
+
     def like(pattern: str) -> str:
         return f"v rlike {_literal(f'^(?:{pattern})$')}"
 
     local, digits = "substring_index(v, '@', 1)", "regexp_replace(v, '[^0-9]', '')"
     plain = f"regexp_replace(lower({local}), '[^a-z0-9]', '')"
-    mailbox = _in_format(f"lower({local})", _permute_characters(plain, LETTERS_DIGITS, key + ":mail"), "[a-z0-9]")
+    mailbox = _in_format(f"lower({local})", _permute_characters(plain, LETTERS_DIGITS, part("mail")), "[a-z0-9]")
     email = f"concat(if({local} = upper({local}), upper({mailbox}), {mailbox}), '@', substring_index(v, '@', -1))"
     octets = "transform(split(v, '[.]'), o -> cast(o as bigint))"
     address = f"aggregate({octets}, 0L, (s, o) -> s * 256 + o)"
-    moved = f"transform(array({_permute_number(address, 65536, 65536, key + ':ip')}), n -> concat_ws('.', shiftright(n, 24), shiftright(n, 16) & 255, shiftright(n, 8) & 255, n & 255))[0]"
-    payload = f"transform(array({_permute_characters(f'left({digits}, length({digits}) - 1)', DIGITS, key + ':card')}), p -> concat(p, (10 - {_luhn_sum('p', 1)} % 10) % 10))[0]"
+    moved = f"transform(array({_permute_number(address, 65536, 65536, part("ip"))}), n -> concat_ws('.', shiftright(n, 24), shiftright(n, 16) & 255, shiftright(n, 8) & 255, n & 255))[0]"
+    payload = f"transform(array({_permute_characters(f'left({digits}, length({digits}) - 1)', DIGITS, part("card"))}), p -> concat(p, (10 - {_luhn_sum('p', 1)} % 10) % 10))[0]"
 
     def phone(country: str) -> str:
         code = f"regexp_extract(v, {_literal('^' + country)}, 0)"
         rest = f"substring(v, length({code}) + 1)"
-        number = _permute_characters(f"regexp_replace({rest}, '[^0-9]', '')", DIGITS, key + ":phone")
+        number = _permute_characters(f"regexp_replace({rest}, '[^0-9]', '')", DIGITS, part("phone"))
         return f"concat({code}, {_in_format(rest, number, '[0-9]')})"
 
-    token_hex = _permute_characters("lower(v)", HEX, key + ":token")
-    token_any = _permute_characters("lower(v)", LETTERS_DIGITS, key + ":token")
+    token_hex = _permute_characters("lower(v)", HEX, part("token"))
+    token_any = _permute_characters("lower(v)", LETTERS_DIGITS, part("token"))
     return f"""CASE
         WHEN contains(v, '@') THEN {email}
         WHEN {like(IPV4)} THEN {moved}
         WHEN {like(ISO_DATE)} THEN {_date('v', 'yyyy-MM-dd', key)}
         WHEN {like(DOT_DATE)} THEN {_date('v', 'dd.MM.yyyy', key)}
         WHEN {like(SLASH_DATE)} THEN {_date('v', 'MM/dd/yyyy', key)}
-        WHEN {like(SSN)} THEN {_security_number('v', key + ':ssn')}
+        WHEN {like(SSN)} THEN {_security_number('v', part("ssn"))}
         WHEN {like(PHONE)} THEN {phone('[+][0-9]+')}
         WHEN {like(WORLD_PHONE)} THEN {phone(COUNTRY)}
         WHEN {like(CARD)} THEN if({_luhn_sum(digits, 0)} % 10 = 0, {_in_format('v', payload, '[0-9]')}, v)
@@ -168,15 +173,17 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Repeated rows get equal texts, and an empty table stays empty.
     Numbers that fail their check (a card's Luhn digit, a calendar date, an
     address byte over 255) stay as they are, as does a null or empty text.
-    ``key`` must consist of letters and digits.  Keep it as secret as the
-    texts: it is part of the query plan.
+    Keep ``key``, any text but the empty one, as secret as the texts.
     """
-    if not key.isalnum():
-        raise ValueError("the key must consist of letters and digits")
+    if not key:
+        raise ValueError("the key must not be empty")
+    held = f"key_{secrets.token_hex(8)}"  # no other column has this name
+    keys = docs.sparkSession.createDataFrame([(key,)], f"{held} string")
     found = _literal(ANY)
-    replaced = f"transform(regexp_extract_all({text}, {found}, 0), v -> {_pseudonym(key)})"
+    replaced = f"transform(regexp_extract_all({text}, {found}, 0), v -> {_pseudonym(held)})"
     joined = f"array_join(zip_with(split({text}, {found}, -1), {replaced}, (t, p) -> concat(t, coalesce(p, ''))), '')"
-    return docs.withColumn(text, F.expr(f"if({text} rlike {found}, {joined}, {text})"))
+    keyed = docs.withColumn(held, keys.scalar())
+    return keyed.withColumn(text, F.expr(f"if({text} rlike {found}, {joined}, {text})")).drop(held)
 
 
 def pipeline_key() -> str:

@@ -165,9 +165,17 @@ def test_long_mail_names_keep_their_length_and_differ(spark):
     assert len(out) == len(names) and {len(t) for t in out} == {200 + len("@example.com")}
 
 
+def test_plans_do_not_hold_the_key(spark):
+    # a made-up key and address
+    rows = spark.createDataFrame([(1, "jane@example.com")], "doc_id long, text string")
+    out = pseudonyms.pseudonymise(rows, "madeupkey7")
+    assert out.first().text != "jane@example.com"
+    assert "madeupkey7" not in out._jdf.queryExecution().toString()
+
+
 def test_permutations_reach_every_value_once(spark):
-    number = pseudonyms._permute_number("id", 147, 487, "k")
-    text = pseudonyms._permute_characters("lpad(cast(id AS string), 5, '0')", pseudonyms.DIGITS, "k")
+    number = pseudonyms._permute_number("id", 147, 487, "'k'")
+    text = pseudonyms._permute_characters("lpad(cast(id AS string), 5, '0')", pseudonyms.DIGITS, "'k'")
     found = spark.range(147 * 487).selectExpr(f"{number} AS n", f"{text} AS t")
     assert found.selectExpr("count(DISTINCT n)", "max(n)", "count(DISTINCT t)").first()[:] == (71589, 71588, 71589)
 
