@@ -9,16 +9,14 @@ values agree in them by chance once in 256 times, which the likeness corrects.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.tables import corpus_table, ship
+from llm.tables import ship
 from llm.word_hashes import mix, shingle_sets
 
 BINS = 256
@@ -51,33 +49,14 @@ def likeness(a: bytes, b: bytes) -> float:
     return float(max(0.0, (agree - 1 / 256) / (1 - 1 / 256)))
 
 
-def fingerprint_texts(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[bytes]:
-    return [fingerprint(s) for s in shingle_sets(texts, shingle_words)]
-
-
-def with_following(docs: DataFrame, slices: int) -> DataFrame:
-    """Rows (slice, guest, doc_id, text), partitioned and sorted so that each document's successor follows it.
-
-    Ids are cut into ``slices`` ranges.  Each range also gets the first
-    document of the next one as its guest; the last range gets the very first.
-    Rows without an id come before all others, and rows that share one follow
-    each other in the order of their texts.
-    """
-    shares = [k / slices for k in range(1, slices)]
-    bounds = sorted(set(docs.approxQuantile("doc_id", shares, 0.1 / slices))) if shares else []
-    place = F.coalesce("doc_id", F.lit(-(2**63)))
-    at = F.size(F.filter(F.array(*(F.lit(int(b)) for b in bounds)).cast("array<long>"), lambda b: b < place))
-    cut = docs.select(at.alias("slice"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
-    firsts = sorted(cut.groupBy("slice").agg(F.min("place")).collect())
-    if not firsts:
-        return cut.select("slice", F.lit(False).alias("guest"), "doc_id", "text")
-    hosts = [(firsts[k][1], firsts[k - 1][0]) for k in range(len(firsts))]
-    guests = cut.join(F.broadcast(docs.sparkSession.createDataFrame(hosts, "place long, host int")), "place")
-    guests = guests.groupBy("host", "place").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
-    rows = cut.select("slice", F.lit(False).alias("guest"), "doc_id", "text").union(
-        guests.select("host", F.lit(True), "doc_id", "text")
-    )
-    return rows.repartitionById(slices, "slice").sortWithinPartitions("slice", "guest", "doc_id", "text")
+def _distinct_prints(columns: list[pa.Array], shingle_words: int) -> list[list[bytes]]:
+    """Fingerprints of several columns of texts; a text that comes again is not hashed again."""
+    texts = pa.chunked_array([c.cast(pa.large_string()) for c in columns]).dictionary_encode().combine_chunks()
+    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+    prints = [fingerprint(s) for s in shingle_sets(texts.dictionary, shingle_words)]
+    found = [prints[k] for k in texts.indices.to_pylist()]
+    size = len(columns[0])
+    return [found[k * size : (k + 1) * size] for k in range(len(columns))]
 
 
 _RESULT = (
@@ -87,42 +66,28 @@ _RESULT = (
 
 
 def compare_with_edits(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Fingerprint each text, and its edit whose last half is the beginning of the next document.
+    """Fingerprint each text and its edited version, and compare the text with that and with another document.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  A null text
-    counts as empty; texts without words have an empty fingerprint.  Equal
-    texts have equal fingerprints.  Repeated rows follow each other.
+    ``docs`` needs doc_id, text, edited (the new version) and following (the
+    text of the other document, such as the next one); other columns are
+    ignored.  Null texts count as empty; texts without words have an empty
+    fingerprint.  Equal texts have equal fingerprints.  Rows may repeat and
+    doc_ids may be null: every row gives one row.
     """
     ship(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            texts = batch.column(3)
-            rows = list(zip(*(batch.column(k).to_pylist() for k in range(4)), fingerprint_texts(texts, shingle_words)))
-            rows = [held, *rows] if held else rows
-            pairs = [(row, after) for row, after in pairwise(rows) if not row[1]]
-            edited = [row[3][: (len(row[3]) + 1) // 2] + after[3][: len(row[3]) // 2] for row, after in pairs]
-            prints = fingerprint_texts(pa.array(edited, pa.large_string()), shingle_words)
+            prints = _distinct_prints([batch.column(k) for k in (3, 4, 5)], shingle_words)
             columns = [
-                [row[2] for row, _ in pairs],
-                [len(row[3]) for row, _ in pairs],
-                [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-                [row[4].hex() for row, _ in pairs],
-                [p.hex() for p in prints],
-                [likeness(row[4], p) for (row, _), p in zip(pairs, prints)],
-                [likeness(row[4], after[4]) for row, after in pairs],
+                *batch.columns[:3],
+                *(pa.array([p.hex() for p in prints[k]], pa.string()) for k in (0, 1)),
+                *(pa.array(map(likeness, prints[0], prints[k]), pa.float64()) for k in (1, 2)),
             ]
-            kinds = [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in _RESULT.split(", ")]
-            )
-            held = rows[-1] if rows else held
-
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_following(docs.select("doc_id", "text"), slices).mapInArrow(run, _RESULT)
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _RESULT.split(", ")])
 
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return compare_with_edits(corpus_table(spark, tables_dir, "documents"))
+    text, edited, following = (F.coalesce(c, F.lit("")) for c in ("text", "edited", "following"))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.char_length(text).cast("long"), F.sha2(edited, 256), text, edited, following
+    )
+    return rows.toDF("doc_id", "n_chars", "edited_sha256", "text", "edited", "following").mapInArrow(run, _RESULT)

@@ -180,12 +180,17 @@ def test_permutations_reach_every_value_once(spark):
     assert found.selectExpr("count(DISTINCT n)", "max(n)", "count(DISTINCT t)").first()[:] == (71589, 71588, 71589)
 
 
-def test_fingerprints_estimate_likeness(docs):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
+def test_fingerprints_estimate_likeness(spark):
+    following = TEXTS[1:] + TEXTS[:1]
+    edited = [None if t is None else t + " One more sentence, made up for this test." for t in TEXTS]
+    rows = spark.createDataFrame(list(zip(range(len(TEXTS)), TEXTS, edited, following)), "doc_id long, text string, edited string, following string")
+    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(rows).collect()}
     assert len(rows) == len(TEXTS) and rows[5].fingerprint == rows[6].fingerprint
     assert rows[5].near_next == 1.0 and rows[0].fingerprint == "" and rows[8].near_next == 0.0
-    edited = TEXTS[7][: len(TEXTS[7]) - len(TEXTS[7]) // 2] + TEXTS[8][: len(TEXTS[7]) // 2]
-    assert rows[7].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert all(r.n_chars == len(TEXTS[k] or "") for k, r in rows.items())
+    assert all(r.edited_sha256 == hashlib.sha256((edited[k] or "").encode()).hexdigest() for k, r in rows.items())
+    words = [set(zip(*((t or "").lower().split()[k:] for k in range(fingerprints.SHINGLE_WORDS)))) for t in (TEXTS[7], edited[7])]
+    assert abs(rows[7].near_edited - len(words[0] & words[1]) / len(words[0] | words[1])) < 0.15
 
 
 def test_repeated_passages_stay_once(spark):

@@ -43,7 +43,8 @@ def test_rows_without_an_id(spark):
     left = span_dedup.remove_repeated_passages(docs).collect()
     assert sorted(r.text for r in left if r.doc_id is None) == sorted(t or "" for t in texts)
     for rows in (docs, docs.filter("doc_id IS NULL")):
-        assert fingerprints.compare_with_edits(rows).count() == rows.count()
+        versions = rows.selectExpr("*", "upper(text) AS edited", "text AS following")
+        assert fingerprints.compare_with_edits(versions).count() == rows.count()
 
 
 def test_empty_tables_give_no_rows(spark):
@@ -51,7 +52,7 @@ def test_empty_tables_give_no_rows(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
         pseudonyms.pseudonymise(docs, "k1"), exact_dedup.deduplicate_alone(docs), near_dedup.near_duplicates(docs), span_dedup.remove_repeated_passages(docs),
-        fingerprints.compare_with_edits(docs), html_text.extract_main_text(pages), packing.pack_documents(docs, tokenizing.read_tokenizer(packing.TOKENIZER)),
+        fingerprints.compare_with_edits(docs.selectExpr("*", "text AS edited", "text AS following")), html_text.extract_main_text(pages), packing.pack_documents(docs, tokenizing.read_tokenizer(packing.TOKENIZER)),
         sentence_pieces.encode_and_decode(docs, sentence_pieces.read_model()),
     ]
     assert [r.count() for r in results] == [0] * len(results)
