@@ -239,9 +239,13 @@ def client_retry_requests(
     log: DataFrame, within_seconds: int = RETRY_SECONDS, bucket_seconds: int = CHAIN_BUCKET_SECONDS
 ) -> DataFrame:
     """Requests repeating an earlier one's op, user_id, query and body (nulls
-    equal) within ``within_seconds``; ``first_seq`` starts their chain."""
-    df = dedupe(log).select("seq", "op", "received_at", "user_id", "query", "body")
-    chained = gap_chains(df, ["op", "user_id", "query", "body"], within_seconds, bucket_seconds)
+    equal) within ``within_seconds``; ``first_seq`` starts their chain.
+
+    Requests are told apart by a digest, so no body is shuffled.
+    """
+    content = F.sha2(F.to_json(F.struct("user_id", "query", "body")), 256).alias("content")
+    df = dedupe(log.select("seq", "op", "received_at", content))
+    chained = gap_chains(df, ["op", "content"], within_seconds, bucket_seconds)
     return chained.filter(F.col("seq") != F.col("chain_first_seq")).select(
         "seq", "op", F.col("chain_first_seq").alias("first_seq")
     )

@@ -132,6 +132,25 @@ def _product_rows(records: DataFrame) -> DataFrame:
     ).filter(F.col("product_id").isNotNull())
 
 
+PRODUCTS_SCHEMA = "feed string, product_id long, records long, last_removed_at timestamp, revealed boolean"
+
+
+def _products_root(root: str) -> str:
+    return f"{root.rstrip('/')}/products"
+
+
+def _pulled_products(spark: SparkSession, root: str, numbers: list[int]) -> DataFrame:
+    """The products of the numbered pulls, one row per pull, feed and product."""
+    paths = [storage.snapshot_path(_products_root(root), n) for n in numbers]
+    return spark.read.schema(PRODUCTS_SCHEMA).parquet(*paths)
+
+
+def removals_report(spark: SparkSession, root: str, number: int | None = None) -> DataFrame:
+    """The stored report of a landed pull under ``root``, the newest by default."""
+    number = number or storage.list_snapshots(spark, root)[-1]
+    return _pulled_products(spark, root, [number]).filter("revealed").drop("revealed")
+
+
 def new_removals_report(
     spark: SparkSession,
     responses: DataFrame,
@@ -146,28 +165,40 @@ def new_removals_report(
     ``(feed, product_id, records, last_removed_at)``.
 
     Each day of a feed is a call and a task of its own, so no answer grows
-    with the range.  The pull lands in the next ``snapshot=N`` folder under ``root``.  Known
-    are, per feed, the products of the landed answers ``responses`` and of
-    earlier snapshots, so a second run over the same records reports none.
-    If a call still fails, nothing lands and ``FeedPullFailed`` is raised;
-    the next run then reports what this one would have.
+    with the range.  Known are, per feed, the products of the landed answers
+    ``responses`` and of earlier pulls, so a second run over the same records
+    reports none.
+
+    A pull writes its products, with a mark on those it reveals, to
+    ``products/snapshot=N`` under ``root``, and then lands its records in
+    ``snapshot=N``.  Only then does it count.  If a call still fails
+    (``FeedPullFailed``) or the job stops earlier, the next run reports what
+    this one would have; once landed, ``removals_report`` reads the report
+    again.  Later pulls read the products of earlier ones, not their records.
     """
-    earlier = [storage.snapshot_path(root, n) for n in storage.list_snapshots(spark, root)]
-    path = storage.next_snapshot(spark, root)
+    earlier = storage.list_snapshots(spark, root)
+    number = storage.next_number(spark, root, _products_root(root))
     answers = _fetch_once(spark, feeds, start, end, options, slice_days=1)
     if failures := _failures(answers):
-        raise FeedPullFailed(path, failures)
-    records_of(answers).select("attempts", "record", "feed").write.partitionBy("feed").parquet(path)
-    landed = read_landed_pull(spark, path)
-    known = _product_rows(payload_records(responses))
-    for path in earlier:
-        known = known.unionByName(_product_rows(read_landed_pull(spark, path).withColumn("value", J.strict_json("record"))))
-    revealed = (
-        _product_rows(landed.withColumn("value", J.strict_json("record")))
+        raise FeedPullFailed(root, failures)
+    records = records_of(answers).select("attempts", "record", "feed")
+    known = _product_rows(payload_records(responses)).select("feed", "product_id")
+    if earlier:
+        known = known.unionByName(_pulled_products(spark, root, earlier).select("feed", "product_id"))
+    products = (
+        _product_rows(records.withColumn("value", J.strict_json("record")))
         .groupBy("feed", "product_id")
         .agg(F.count(F.lit(1)).alias("records"), F.max("removed_at").alias("last_removed_at"))
     )
-    return revealed.join(known.select("feed", "product_id").distinct(), ["feed", "product_id"], "left_anti")
+    marked = products.join(known.distinct().withColumn("known", F.lit(True)), ["feed", "product_id"], "left")
+    marked = marked.withColumn("revealed", F.col("known").isNull()).drop("known")
+    marked.write.parquet(storage.snapshot_path(_products_root(root), number))
+    _land(records, storage.snapshot_path(root, number))
+    return removals_report(spark, root, number)
+
+
+def _land(records: DataFrame, path: str) -> None:
+    records.write.partitionBy("feed").parquet(path)
 
 
 # Environment variables read by the command-line entry point; the values

@@ -68,9 +68,13 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return snapshot_path(root, numbers[-1]) if numbers else None
 
 
+def next_number(spark: SparkSession, *roots: str) -> int:
+    """The next number unused under every root; that of a write which never finished is not used again."""
+    return max((number for root in roots for number, _ in _snapshot_folders(spark, root)), default=0) + 1
+
+
 def next_snapshot(spark: SparkSession, root: str) -> str:
-    """The next unused number; that of a write which never finished is not used again."""
-    return snapshot_path(root, max((number for number, _ in _snapshot_folders(spark, root)), default=0) + 1)
+    return snapshot_path(root, next_number(spark, root))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
