@@ -133,53 +133,54 @@ def email_domain_counts(users: DataFrame) -> DataFrame:
     return users.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).alias("accounts"))
 
 
+def _with_lowest(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``low``: the smallest ``label`` under the same ``key``, or their own without a key."""
+    lowest = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("label").alias("low"))
+    return rows.join(lowest, key, "left").withColumn("low", F.coalesce("low", "label"))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``(label, root)`` of each linked label but the roots, the smallest of their components.
+
+    ``links`` are pairs ``(label, low)`` with ``low < label``.  In each round a
+    label hands its larger neighbours to its smallest one, and then its smaller
+    ones; it ends when every component is a star.
+    """
+    links = checkpoint(links.distinct())
+    while True:
+        several = links.groupBy("label").count().filter("count > 1").select("label")
+        if several.union(links.join(links.select(F.col("low").alias("label")), "label", "left_semi").select("label")).isEmpty():
+            return links.withColumnRenamed("low", "root")
+        both = links.union(links.select("low", "label")).toDF("label", "other")
+        lowest = both.groupBy("label").agg(F.least("label", F.min("other")).alias("low"))
+        larger = both.join(lowest, "label").filter("other > label").select(F.col("other").alias("label"), "low").distinct()
+        larger = checkpoint(larger)
+        lowest = larger.groupBy("label").agg(F.min("low").alias("root"))
+        smaller = larger.join(lowest, "label").filter("low > root").select("low", "root")
+        links = checkpoint(lowest.union(smaller).toDF("label", "low").distinct())
+
+
 def identity_clusters(users: DataFrame) -> DataFrame:
     """Connected components of accounts linked by folded email or by an
     exact non-empty username: ``(id, cluster_id, size)`` for components of
     two or more accounts.
 
-    Label propagation over the bipartite graph of accounts and keys: each
-    key takes the smallest label of its accounts, each account the
-    smallest label of its keys and then the label of that label's account,
-    until no label changes.  The steps are grouped minimums and equi-joins,
-    so a key shared by very many accounts is combined map-side.
+    Accounts with one username become one label, their smallest id.  So only
+    emails that link different labels are left to follow, as pairs of ids.
+    All steps are grouped minimums and equi-joins, so a key shared by very
+    many accounts is combined map-side.
     """
-    links = (
-        users.select("id", F.concat(F.lit("e:"), folded_email()).alias("key"))
-        .filter(F.col("key").isNotNull())
-        .unionByName(
-            users.filter(F.col("username").isNotNull() & (F.col("username") != ""))
-            .select("id", F.concat(F.lit("u:"), F.col("username")).alias("key"))
-        )
-        .filter(F.col("id").isNotNull())
-    )
-    # Keys held by a single account link nothing.
-    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    links = checkpoint(links.join(shared, "key", "left_semi").distinct())
-    labels = checkpoint(links.groupBy("id").agg(F.min("id").alias("label")))
-    while True:
-        key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        spread = links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
-        # Shortcut: an account also takes the label of its label's account,
-        # which shortens long chains geometrically instead of one hop a round.
-        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        new_labels = checkpoint(
-            spread.join(hop, "label", "left").select(
-                "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-            )
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        labels.join(sizes, "label")
-        .filter(F.col("size") >= 2)
-        .select("id", F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))
+    rows = users.filter("id IS NOT NULL").select(
+        "id", F.nullif("username", F.lit("")).alias("username"), folded_email().alias("email"), F.col("id").alias("label")
     )
+    named = checkpoint(_with_lowest(rows, "username").select("id", "email", F.col("low").alias("label")))
+    # Rows that repeat an id are one account as well.
+    links = [_with_lowest(named, key).filter("low < label").select("label", "low") for key in ("id", "email")]
+    roots = _roots(links[0].union(links[1]))
+    labels = named.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("cluster_id"))
+    labels = checkpoint(labels.distinct())
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
 
 
 # Jobs over a folder of tables.

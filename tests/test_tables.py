@@ -85,3 +85,12 @@ def test_identity_clusters_follow_long_chains(spark):
     expected = {i: (1, 40) for i in range(1, 41)}
     expected.update({101: (101, 2), 102: (101, 2)})
     assert got == expected
+
+
+def test_identity_clusters_follow_only_links_between_usernames(spark, monkeypatch):
+    written, keep = [], Q.checkpoint
+    monkeypatch.setattr(Q, "checkpoint", lambda df: written.append(keep(df)) or written[-1])
+    users = spark.range(40).selectExpr("id", "concat('n', id % 4) AS username", "concat(id, '@x.example') AS email")
+    sizes = {tuple(r) for r in Q.identity_clusters(users).select("cluster_id", "size").collect()}
+    assert sizes == {(i, 10) for i in range(4)}
+    assert len(written) == 3 and written[1].isEmpty()
