@@ -10,48 +10,44 @@ from pyspark.sql import functions as F
 from roster.functions import records as R
 from roster.operators.feed_analytics import landed_by_day, store_records
 from roster.sources.feed_tables import feed_store_table, responses_table, usable_responses
+from roster.sources.storage import stored
 
-#: Days in one bin of a range; a BIGINT has a bit for each.
-BIN_DAYS = 60
 
 
-def _bins(ranges: DataFrame) -> DataFrame:
-    """One row per bin that a range of days touches, with a bit for each of its days there."""
-    first, last = (F.datediff(c, F.lit("1970-01-01").cast("date")) for c in ("start_date", "end_date"))
-    bins = F.sequence(F.floor(first / BIN_DAYS), F.floor(last / BIN_DAYS))
-    start = F.col("bin") * BIN_DAYS
-    low, high = F.greatest(first - start, F.lit(0)), F.least(last - start, F.lit(BIN_DAYS - 1))
-    ones = lambda n: f"shiftleft(1L, CAST({n} AS INT))"
-    binned = ranges.withColumn("bin", F.explode(bins)).withColumn("low", low).withColumn("high", high)
-    return binned.withColumn("days", F.expr(f"{ones('high + 1')} - {ones('low')}")).drop("low", "high")
+def _by_day(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """One row per feed and day of ``rows``, from the first to the last day that ``other`` has of the feed."""
+    span = other.groupBy("feed").agg(F.min("start_date").alias("first"), F.max("end_date").alias("last"))
+    shared = rows.join(span, "feed").withColumns(
+        {"start_date": F.greatest("start_date", "first"), "end_date": F.least("end_date", "last")}
+    )
+    days = F.explode(F.sequence("start_date", "end_date")).alias("day")
+    return shared.filter("start_date <= end_date").select(*rows.drop("start_date", "end_date").columns, days)
 
 
 def backfill_progress(ranges: DataFrame, responses: DataFrame) -> DataFrame:
     """``(range_id, days, covered_days, completed_at)`` of each requested range.
 
     Only usable answers of exactly the range's feed that were fetched since it
-    was asked for count.  Ranges and answers meet in bins of days, where the
-    days of an answer are the bits of one number; so neither is spread into a
-    row per day.  A bin is complete with the first answer after which no bit
-    is missing, and a range with its last bin.  Ranges that no call can be made
-    for have nulls.
+    was asked for count.  On each day of a feed, requests and answers are put
+    in order of time, and a request takes the next answer; so they are never
+    paired with each other, and repeated answers change nothing.  A range is
+    complete with the last of its days.  Ranges that no call can be made for
+    have nulls.
     """
     valid = F.col("feed").isin(*R.FEEDS) & F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(False))
-    wanted = _bins(ranges.filter(valid).select("range_id", "feed", "start_date", "end_date", "requested_at"))
-    answers = usable_responses(responses).filter("start_date <= end_date").select("feed", "start_date", "end_date", "fetched_at")
-    answers = _bins(answers.distinct()).select("feed", "bin", "fetched_at", F.col("days").alias("landed"))
-    pieces = (
-        wanted.join(answers, ["feed", "bin"])
-        .filter("fetched_at >= requested_at AND landed & days != 0")
-        .groupBy("range_id", "bin", "days", "fetched_at")
-        .agg(F.expr("bit_or(landed) & days").alias("landed"))
-    )
-    so_far = Window.partitionBy("range_id", "bin").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = pieces.withColumn("landed", F.bit_or("landed").over(so_far))
-    by_bin = pieces.groupBy("range_id", "bin").agg(
-        F.bit_count(F.bit_or("landed")).alias("covered"), F.min(F.when(F.col("landed") == F.col("days"), F.col("fetched_at"))).alias("complete")
+    wanted = ranges.filter(valid).select("range_id", "feed", "start_date", "end_date", F.col("requested_at").alias("at")).distinct()
+    answers = usable_responses(responses).filter("start_date <= end_date").select("feed", "start_date", "end_date", F.col("fetched_at").alias("at"))
+    answers = stored(answers.distinct(), "answered-days")
+    landed = _by_day(answers, wanted).distinct().withColumn("fetched_at", F.col("at"))
+    steps = _by_day(wanted, answers).unionByName(landed, allowMissingColumns=True)
+    newest_first = Window.partitionBy("feed", "day").orderBy(F.desc("at"), F.desc_nulls_last("fetched_at"))
+    next_answer = F.last("fetched_at", ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    found = (
+        steps.withColumn("next", next_answer)
+        .filter("range_id IS NOT NULL")
+        .groupBy("range_id")
+        .agg(F.count("next").alias("covered"), F.max("next").alias("complete"))
     )
-    found = by_bin.groupBy("range_id").agg(F.sum("covered").alias("covered"), F.max("complete").alias("complete"))
     days = F.when(valid, F.datediff("end_date", "start_date") + 1).cast("long")
     covered = F.when(valid, F.coalesce("covered", F.lit(0))).cast("long")
     return ranges.join(found, "range_id", "left").select(
@@ -70,7 +66,9 @@ def unlanded_removals(store: DataFrame, responses: DataFrame) -> DataFrame:
 
 def backfill_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranges = spark.read.parquet(os.path.join(tables_dir, "feed_ranges.parquet"))
-    return backfill_progress(ranges, responses_table(spark, tables_dir))
+    # Repeated answers change nothing, so their texts need not be compared.
+    responses = spark.read.parquet(os.path.join(tables_dir, "feed_responses.parquet"))
+    return backfill_progress(ranges, responses)
 
 
 def unlanded_removals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
