@@ -8,7 +8,7 @@ the format exists here so that stored accounts keep verifying.
 
 Spark has no HMAC function, so the construction is spelled out with
 ``sha2``: the key is padded to the 64-byte block, XOR-ed with the inner
-and outer pad bytes four bytes at a time, and the two hashes are nested.
+and outer pad bytes, and the two hashes are nested.
 Everything stays in JVM expressions.
 """
 
@@ -33,6 +33,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _padded_ascii_key(key: Column, word: int) -> Column:
+    """``_padded_key`` of a text of ASCII characters that fits the block.
+
+    XOR with one byte swaps characters, so ``translate`` does it in one pass.
+    It cannot give the character 0, which a stand-in outside ASCII replaces.
+    """
+    pad, stand_in = word & 0xFF, "\u0080"
+    swapped = "".join(stand_in if c == pad else chr(c ^ pad) for c in range(128))
+    text = F.translate(F.rpad(key, BLOCK_BYTES, "\0"), "".join(map(chr, range(128))), swapped)
+    return F.encode(F.replace(text, F.lit(stand_in), F.lit("\0")), "UTF-8")
+
+
 def _padded_key(key_bytes: Column, word: int) -> Column:
     """The block-sized key XOR-ed with a repeated pad word, as BINARY.
 
@@ -52,10 +64,16 @@ def _padded_key(key_bytes: Column, word: int) -> Column:
 
 def hmac_sha256_hex(key: Column | str, message: Column | str) -> Column:
     """Lower-case hex HMAC-SHA256 of UTF-8 ``message`` keyed by UTF-8 ``key``."""
-    key_bytes = F.encode(_col(key), "UTF-8")
+    key = _col(key)
+    key_bytes = F.encode(key, "UTF-8")
     msg_bytes = F.encode(_col(message), "UTF-8")
-    inner = F.sha2(F.concat(_padded_key(key_bytes, INNER_PAD_WORD), msg_bytes), 256)
-    return F.sha2(F.concat(_padded_key(key_bytes, OUTER_PAD_WORD), F.unhex(inner)), 256)
+    simple = (F.octet_length(key) <= BLOCK_BYTES) & (F.octet_length(key) == F.length(key))
+    inner_key, outer_key = (
+        F.when(simple, _padded_ascii_key(key, word)).otherwise(_padded_key(key_bytes, word))
+        for word in (INNER_PAD_WORD, OUTER_PAD_WORD)
+    )
+    inner = F.sha2(F.concat(inner_key, msg_bytes), 256)
+    return F.sha2(F.concat(outer_key, F.unhex(inner)), 256)
 
 
 def format_hash(salt: Column | str, password: Column | str) -> Column:

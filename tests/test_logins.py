@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hmac
+
 import pytest
 
+from roster.functions import passwords as P
 from roster.operators import credentials as C
 from roster.operators import sql
 
@@ -19,3 +22,11 @@ JOBS = [
 @pytest.mark.parametrize("name,job", JOBS)
 def test_login_jobs_match_sql(spark, tables, name, job):
     assert_same(job(spark, tables), tables, sql.load(name))
+
+
+def test_keyed_hash_equals_the_standard_one(spark):
+    """Made-up keys: pad characters, control characters, other alphabets, and keys around the block size."""
+    keys = ["", "6", "\\", "a6\\6", "\0\x7f\n", "\u00e96", "k" * 64, "k" * 65, "\u00e9" * 33]
+    rows = spark.createDataFrame([(key, "p\u00e4ss") for key in keys], "k string, m string").repartition(2)
+    for key, message, found in rows.select("k", "m", P.hmac_sha256_hex("k", "m")).collect():
+        assert found == hmac.new(key.encode(), message.encode(), "sha256").hexdigest()
