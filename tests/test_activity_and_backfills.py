@@ -132,9 +132,9 @@ def test_passwords_are_found_at_any_depth_and_in_any_spelling(spark, scratch_dir
 
 def test_backfills_are_not_paired_with_answers(spark):
     """Many requests and answers for one day: each request takes the next answer in time."""
-    day = "DATE'2024-12-01' AS start_date, DATE'2024-12-01' AS end_date, 'removed_products' AS feed"
-    ranges = spark.range(50).selectExpr("id AS range_id", day, "timestamp_seconds(id * 10) AS requested_at")
-    answers = spark.range(45).selectExpr(day, "timestamp_seconds(id * 10 + 5) AS fetched_at", "200 AS status", "'[]' AS body")
+    day = ["DATE'2024-12-01' AS start_date", "DATE'2024-12-01' AS end_date", "'removed_products' AS feed"]
+    ranges = spark.range(50).selectExpr("id AS range_id", *day, "timestamp_seconds(id * 10) AS requested_at")
+    answers = spark.range(45).selectExpr(*day, "timestamp_seconds(id * 10 + 5) AS fetched_at", "200 AS status", "'[]' AS body")
     out = B.backfill_progress(ranges, answers)
     joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert joins and not any("fetched_at" in line for line in joins)
