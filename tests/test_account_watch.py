@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 import serial_model as M
+from roster import schemas
 from roster.sources.accounts import accounts_table
 from roster.sources.request_log import log_table
 from roster.streaming import account_watch as W
@@ -96,3 +97,17 @@ def test_lockouts(spark, tables, known, scratch_dir):
                 expected.add((email, at, len(refused), refused.count(200)))
                 tries, failures = tries[len(refused) :], 0
     assert run_in_parts(spark, tables, scratch_dir, W.login_lockouts, W.read_lockouts) == expected
+
+
+def test_accounts_of_one_group_keep_their_own_visits(spark, scratch_dir, monkeypatch):
+    """Made-up requests of two accounts, delivered one after the other and then again."""
+    monkeypatch.setattr(W, "GROUPS", 1)
+    users = spark.createDataFrame([(1, "a", "a@example", None), (2, "b", "b@example", None)], schemas.ACCOUNTS)
+    start = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    steps = [(1, 0, "get", 1), (2, 1, "delete", 2), (3, 20, "update", 1), (4, 60, "update", 2), (5, 45, "update", 1)]
+    log = [(seq, start + MINUTES(after), None, op, user_id, None, None) for seq, after, op, user_id in steps]
+    for part in (log[:2], log[2:], log):
+        spark.createDataFrame(part, schemas.REQUEST_LOG).write.mode("append").parquet(scratch_dir + "/log")
+        run_to_end(W.changes_without_login(users, request_stream(spark, scratch_dir + "/log"), scratch_dir + "/out", scratch_dir + "/checkpoint"))
+    visits = W.read_changes_without_login(spark, scratch_dir + "/out").selectExpr("user_id", "minute(visit_start)", "timestampdiff(MINUTE, visit_start, visit_end)", "updates", "deletes")
+    assert sorted(tuple(r) for r in visits.collect()) == [(1, 0, 45, 2, 0), (2, 0, 0, 1, 0), (2, 1, 0, 0, 1)]
