@@ -41,7 +41,8 @@ def _padded_ascii_key(key: Column, word: int) -> Column:
     """
     pad, stand_in = word & 0xFF, "\u0080"
     swapped = "".join(stand_in if c == pad else chr(c ^ pad) for c in range(128))
-    text = F.translate(F.rpad(key, BLOCK_BYTES, "\0"), "".join(map(chr, range(128))), swapped)
+    # Only the key itself is swapped: the zeros after it become the pad byte.
+    text = F.rpad(F.translate(key, "".join(map(chr, range(128))), swapped), BLOCK_BYTES, chr(pad))
     return F.encode(F.replace(text, F.lit(stand_in), F.lit("\0")), "UTF-8")
 
 
@@ -94,7 +95,7 @@ def password_matches(stored: Column | str, candidate: Column | str) -> Column:
     """
     parts = F.split(_col(stored), r"\$", 3)
     method = F.get(parts, 0)
-    salt = F.get(parts, 1)
+    salt = F.split_part(_col(stored), F.lit("$"), F.lit(2))  # read several times, so cut without a pattern
     digest = F.get(parts, 2)
     ok = (
         (F.size(parts) == 3)

@@ -15,7 +15,6 @@ from roster import schemas
 from roster.functions import passwords as P
 from roster.functions import patterns
 from roster.functions.timefns import utc_date
-from roster.operators.lookups import email_owners
 from roster.sources.accounts import accounts_table
 from roster.sources.request_log import decode_bodies, log_table, requests_of
 from roster.sources.storage import stored
@@ -42,18 +41,18 @@ def check_passwords(df: DataFrame, stored: str, candidate: str, out: str = "matc
 def login_accounts(users: DataFrame, attempts: DataFrame) -> DataFrame:
     """Attach to each decoded login the lowest-id account holding its email
     (``acct_id``, ``stored``); null when no account has it."""
-    owners = email_owners(users).select(F.col("email").alias("_email"), F.col("m1").alias("acct_id"))
-    stored = users.select(F.col("id").alias("acct_id"), F.col("password").alias("stored"))
-    # ``stored`` keeps one row per id only when ids are unique; take the first per id.
-    stored = stored.dropDuplicates(["acct_id"])
-    return attempts.join(owners, F.col("email") == F.col("_email"), "left").drop("_email").join(
-        stored, "acct_id", "left"
-    )
+    held = users.filter("email IS NOT NULL AND id IS NOT NULL").groupBy(F.col("email").alias("_email"))
+    owners = held.agg(F.min(F.struct("id", "password")).alias("_owner"))
+    owners = owners.select("_email", F.col("_owner.id").alias("acct_id"), F.col("_owner.password").alias("stored"))
+    return attempts.join(owners, F.col("email") == F.col("_email"), "left").drop("_email")
 
 
-def verify_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
+def verify_logins(users: DataFrame, attempts: DataFrame, *more: str) -> DataFrame:
     """Outcome ``(seq, status, message, user_id)`` of each decoded login.
 
+    ``more`` names columns to keep besides, such as ``acct_id``, the account
+    that holds the email whether or not the login succeeds.
+
     400 malformed, 500 without an email key, 401 for an unknown email,
     500 without a password, 401 for a wrong one, else 200 with the
     account id.  The table does not change.
@@ -67,10 +66,10 @@ def verify_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     df = df.withColumn(
         "_ok", F.when(reach_hash, P.password_matches(F.col("stored"), F.col("password"))).otherwise(F.lit(False))
     )
-    return login_outcome(df)
+    return login_outcome(df, *more)
 
 
-def login_outcome(df: DataFrame) -> DataFrame:
+def login_outcome(df: DataFrame, *more: str) -> DataFrame:
     """Outcomes of decoded logins with their account ``acct_id`` and whether the password is right (``_ok``)."""
     ok = F.col("_ok")
     status = (
@@ -81,7 +80,7 @@ def login_outcome(df: DataFrame) -> DataFrame:
         .when(~ok, F.lit(401))
         .otherwise(F.lit(200))
     )
-    return df.select("seq", status.cast("int").alias("status"), *_rest(status))
+    return df.select("seq", status.cast("int").alias("status"), *_rest(status), *more)
 
 
 def _rest(status):

@@ -6,6 +6,7 @@ import hmac
 
 import pytest
 
+from roster import schemas
 from roster.functions import passwords as P
 from roster.operators import credentials as C
 from roster.operators import sql
@@ -30,3 +31,13 @@ def test_keyed_hash_equals_the_standard_one(spark):
     rows = spark.createDataFrame([(key, "p\u00e4ss") for key in keys], "k string, m string").repartition(2)
     for key, message, found in rows.select("k", "m", P.hmac_sha256_hex("k", "m")).collect():
         assert found == hmac.new(key.encode(), message.encode(), "sha256").hexdigest()
+
+
+def test_logins_meet_the_accounts_once(spark):
+    """Made-up accounts: the lowest id holds a shared email, and its password comes with it."""
+    rows = [(2, "b", "x@example", "second"), (1, "a", "x@example", None), (None, "c", "y@example", "none")]
+    users = spark.createDataFrame(rows, schemas.ACCOUNTS)
+    found = C.login_accounts(users, spark.createDataFrame([("x@example",), ("y@example",), (None,)], "email string"))
+    got = {r.email: (r.acct_id, r.stored) for r in found.collect()}
+    assert got == {"x@example": (1, None), "y@example": (None, None), None: (None, None)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
