@@ -301,7 +301,8 @@ def change_passwords(users: DataFrame, requests: DataFrame, *, salt: str | None
     starts = nodes.filter("_stored_ok").groupBy("user_id").agg(F.min("seq").alias("seq"))
     produced = nodes.select("user_id", F.col("new_password").alias("_v"), "seq", F.lit(False).alias("_consumer"))
     consumed = nodes.select("user_id", F.col("old_password").alias("_v"), "seq", F.lit(True).alias("_consumer"))
-    w = Window.partitionBy("user_id", "_v").orderBy("seq").rangeBetween(1, Window.unboundedFollowing)
+    # Later requests, read backwards: a frame that ends at the last row is gone through again for every row.
+    w = Window.partitionBy("user_id", "_v").orderBy(F.desc("seq")).rangeBetween(Window.unboundedPreceding, -1)
     links = (
         produced.unionByName(consumed)
         .withColumn("jump", F.min(F.when(F.col("_consumer"), F.col("seq"))).over(w))

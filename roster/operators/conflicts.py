@@ -56,8 +56,9 @@ def _totals_before(rows: DataFrame, width: int) -> DataFrame:
 
 def _verdicts(moves: DataFrame, width: int) -> DataFrame:
     """``accepted`` of each open request, null where that depends on other open ones."""
-    own = Window.partitionBy("kind", "account").orderBy("seq")
-    later = own.rowsBetween(1, Window.unboundedFollowing)
+    own = Window.partitionBy("kind", "account").orderBy("seq", "value")
+    # Read backwards: a frame that ends at the last row is gone through again for every row.
+    later = Window.partitionBy("kind", "account").orderBy(F.desc("seq"), F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     held = moves.filter("sets").select(
         "*",
         F.lead("seq").over(own).alias("next"),

@@ -19,6 +19,7 @@ from hypothesis import strategies as st
 import serial_model as M
 from roster import schemas
 from roster.operators import changes as C
+from roster.operators import conflicts
 from roster.sources.request_log import decode_bodies
 
 
@@ -190,3 +191,17 @@ def test_change_passwords_random_batches(spark, batch):
     reqs = _requests_df(spark, batch, ("old_password", "new_password"))
     result = C.change_passwords(_users_df(spark, START), reqs)
     assert _outcomes(result.outcomes) == expected
+
+
+def test_a_busy_account_is_not_gone_through_for_every_request(spark):
+    """No window reads on to its last row, which would take the square of an account's requests."""
+    moves = spark.createDataFrame([], conflicts.MOVES)
+    users = spark.createDataFrame([(1, "a", "a@example", None)], schemas.ACCOUNTS)
+    columns = "seq long, user_id long, valid boolean, has_old_password boolean, old_password string, has_new_password boolean, new_password string"
+    frames = []
+    keep = C._chain_members
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(C, "_chain_members", lambda starts, links: frames.append(links) or keep(starts, links))
+        C.change_passwords(users, spark.createDataFrame([], columns))
+    analyzed = [rows._jdf.queryExecution().analyzed().toString().lower() for rows in (conflicts._verdicts(moves, 1), *frames)]
+    assert len(analyzed) == 2 and all("unboundedpreceding" in plan and "unboundedfollowing" not in plan for plan in analyzed)
