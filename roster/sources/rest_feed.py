@@ -7,10 +7,12 @@ retries its call a bounded number of times; in ``FAILFAST`` mode a slice
 that still fails fails the task (and so the load, writing nothing), in
 ``PERMISSIVE`` mode it becomes a row carrying its status and error.
 
-Each call gives one row ``(feed, start_date, end_date, status, attempts,
-body, error)`` with the answer text as received; records are decoded
-afterwards in Spark (``records_of``), so large answers are parsed by the
-JVM's JSON reader rather than row by row in Python.
+Each call gives rows ``(feed, start_date, end_date, status, attempts,
+body, error)``: one with the answer text as received, or several with parts of
+a long answer, each a JSON array of some of its elements.  So no row and no
+task grows with an answer.  Records are decoded afterwards in Spark
+(``records_of``), so large answers are parsed by the JVM's JSON reader rather
+than row by row in Python.
 
 The streaming reader (``rest_feed_daily``) keeps, per feed, the last day
 offered: each micro-batch reads the days after it, and the streaming
@@ -28,7 +30,9 @@ Options: ``feeds`` (comma list) or ``feed``, ``start_date``, ``end_date``
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -47,6 +51,7 @@ RESPONSE_SCHEMA = (
     "feed string, start_date date, end_date date, status int, attempts int, body string, error string"
 )
 DAILY_SCHEMA = "feed string, day date, status int, attempts int, body string, error string"
+RESPONSE_COLUMNS, DAILY_COLUMNS = (tuple(c.split()[0] for c in s.split(", ")) for s in (RESPONSE_SCHEMA, DAILY_SCHEMA))
 
 
 class Slice(InputPartition):
@@ -84,8 +89,13 @@ def _mode(options) -> str:
     return mode
 
 
-def _row(feed, start, end, result: C.CallResult):
-    return (feed, start, end, result.status, result.attempts, result.body if result.ok else None, result.error)
+def _rows(names: tuple[str, ...], head: tuple, result: C.CallResult) -> Iterator[pa.RecordBatch]:
+    """The parts of an answer, each in a batch of its own: Spark would gather rows into large ones."""
+    types = {"status": pa.int32(), "attempts": pa.int32(), "body": pa.string(), "error": pa.string()}
+    for body in result.parts():
+        values = (*head, result.status, result.attempts, body, result.error)
+        columns = [pa.array([value], types.get(name)) for name, value in zip(names, values)]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
 class _FeedReader(DataSourceReader):
@@ -109,11 +119,11 @@ class _FeedReader(DataSourceReader):
                 f"feed {partition.feed} {partition.start}..{partition.end} failed after "
                 f"{result.attempts} attempts: {result.error}"
             )
-        yield _row(partition.feed, partition.start, partition.end, result)
+        yield from _rows(RESPONSE_COLUMNS, (partition.feed, partition.start, partition.end), result)
 
 
 class FeedDataSource(DataSource):
-    """``spark.read.format("rest_feed")``: one row per feed call."""
+    """``spark.read.format("rest_feed")``: the answer of each feed call, a long one in several rows."""
 
     @classmethod
     def name(cls):
@@ -172,14 +182,14 @@ class _DailyStreamReader(DataSourceStreamReader):
             raise C.FeedLoadError(
                 f"feed {partition.feed} day {partition.start} failed after {result.attempts} attempts: {result.error}"
             )
-        yield (partition.feed, partition.start, result.status, result.attempts, result.body, None)
+        yield from _rows(DAILY_COLUMNS, (partition.feed, partition.start), result)
 
     def commit(self, end):
         pass
 
 
 class DailyFeedDataSource(DataSource):
-    """``spark.readStream.format("rest_feed_daily")``: one row per feed and day."""
+    """``spark.readStream.format("rest_feed_daily")``: the answer of each feed and day, a long one in several rows."""
 
     @classmethod
     def name(cls):
@@ -213,7 +223,7 @@ def read_responses(
     slice_days: int | None = None,
     mode: str = "FAILFAST",
 ) -> DataFrame:
-    """One row per call of each feed over ``start`` to ``end`` inclusive."""
+    """The answers of each feed over ``start`` to ``end`` inclusive: a row per call, several for a long answer."""
     register(spark)
     feeds = [feeds] if isinstance(feeds, str) else list(feeds)
     reader = (
